@@ -93,7 +93,7 @@ def land_objects(
     ``raw_zone`` (rows shaped like a binary-file scan, path
     ``<folder>/<base name>``). Executors read and write the bytes; only the
     selected keys, at most the selection cap, reach the driver. Returns the
-    landed rows read back (without content)."""
+    rows landed by this call, read back without content."""
     keys = [r.object_key for r in selected.select("object_key").collect()]
     if not keys:
         return spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
@@ -106,7 +106,9 @@ def land_objects(
         "content",
     )
     landed.write.mode("append").parquet(raw_zone)
-    return spark.read.parquet(raw_zone).select("path", "modification_time", "length")
+    prefix = folder.rstrip("/") + "/"
+    names = [prefix + k.rsplit("/", 1)[-1] for k in keys]
+    return spark.read.parquet(raw_zone).where(F.col("path").isin(names)).select("path", "modification_time", "length")
 
 
 # ---- entry points over a raw-zone folder -------------------------------------------

@@ -53,4 +53,5 @@ def test_land_objects_copies_bytes(spark, scratch):
     got = {r.path: bytes(r.content) for r in spark.read.parquet(raw).collect()}
     assert got == {f"raw/imagery/{k.rsplit('/', 1)[1]}": v for k, v in payload.items()}
     empty = objects.land_objects(spark, objects.select_objects(latest, "none/", 10), bucket, raw)
-    assert empty.count() == 2
+    assert empty.count() == 0
+    assert spark.read.parquet(raw).count() == 2
