@@ -109,15 +109,6 @@ def track_line_parse_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.line_parse(tables.track_lines(spark, data_dir, "source_file", "line_no", "value"))
 
 
-def track_rejects_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected lines, also written to a quarantine table beside the track
-    table; the returned frame reads the quarantine back."""
-    lines = tables.track_lines(spark, data_dir, "source_file", "line_no", "value")
-    folder = SS.run_folder(spark, "lake")
-    T.rejects(lines).write.mode("overwrite").parquet(posixpath.join(folder, "track_rejects"))
-    return spark.read.parquet(posixpath.join(folder, "track_rejects"))
-
-
 def status_category_counts_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_category_counts(T.track_observations(tables.track_lines(spark, data_dir, "value")))
 

@@ -5,11 +5,14 @@ import pytest
 
 from compare import assert_same, data_dir
 from stormlake.plans import duckdb as D
-from stormlake.plans import storms, tracks
+from stormlake.plans import lake, quality, storms, tracks
 
 QUERIES = {
     "track_line_parse": tracks.track_line_parse_at,
-    "track_rejects": tracks.track_rejects_at,
+    "track_rejects": lake.track_rejects_at,
+    "header_count_check": quality.header_count_check_at,
+    "conflicting_fixes": quality.conflicting_fixes_at,
+    "late_line_report": quality.late_line_report_at,
     "status_summary": tracks.status_summary_at,
     "status_category_counts": tracks.status_category_counts_at,
     "unknown_status_report": tracks.unknown_status_report_at,
