@@ -5,7 +5,7 @@ import pytest
 
 from compare import assert_same, data_dir
 from stormlake.plans import duckdb as D
-from stormlake.plans import lake, quality, storms, tracks
+from stormlake.plans import lake, quality, revisions, storms, tracks
 
 QUERIES = {
     "track_line_parse": tracks.track_line_parse_at,
@@ -13,6 +13,8 @@ QUERIES = {
     "header_count_check": quality.header_count_check_at,
     "conflicting_fixes": quality.conflicting_fixes_at,
     "late_line_report": quality.late_line_report_at,
+    "revision_diff": revisions.revision_diff_at,
+    "track_revision_merge": revisions.track_revision_merge_at,
     "status_summary": tracks.status_summary_at,
     "status_category_counts": tracks.status_category_counts_at,
     "unknown_status_report": tracks.unknown_status_report_at,
