@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def name_key(name: str | None) -> str | None:
@@ -25,7 +26,7 @@ def name_key(name: str | None) -> str | None:
     return " ".join(bare.upper().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_key_udf(names: pd.Series) -> pd.Series:
     return names.map(name_key, na_action="ignore")
 
