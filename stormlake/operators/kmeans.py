@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormlake.session import checkpoint_root
+
 
 def assign(centers: list[tuple[float, float]], x: str = "x", y: str = "y") -> Column:
     """Index of the nearest center by squared Euclidean distance; ties go to
@@ -23,12 +25,9 @@ def assign(centers: list[tuple[float, float]], x: str = "x", y: str = "y") -> Co
         + (F.col(y) - F.lit(float(cy))) * (F.col(y) - F.lit(float(cy)))
         for cx, cy in centers
     ]
-    best, best_d = F.lit(0), dists[0]
-    for j in range(1, len(dists)):
-        closer = dists[j] < best_d
-        best = F.when(closer, F.lit(j)).otherwise(best)
-        best_d = F.when(closer, dists[j]).otherwise(best_d)
-    return best.cast("int")
+    arr = F.array(*dists)
+    # array_position finds the first minimum, so ties go to the lower index.
+    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
 def initial_centers(points: DataFrame, k: int, key: str = "id", x: str = "x", y: str = "y") -> list[tuple[float, float]]:
@@ -46,7 +45,8 @@ def lloyd(
 
     Returns the points with ``cluster``, the final centers and the number of
     rounds. A center that loses all its points stays where it is."""
-    pts = points.select(key, x, y).checkpoint(eager=True)
+    checkpoint_root(points.sparkSession)
+    pts = points.select(key, x, y).coalesce(max(1, points.sparkSession.sparkContext.defaultParallelism)).checkpoint(eager=True)
     centers = initial_centers(pts, k, key, x, y)
     prev_centers = None
     rounds = 0
@@ -54,16 +54,22 @@ def lloyd(
         rounds += 1
         now = assign(centers, x, y)
         changed = F.lit(1) if prev_centers is None else (now != assign(prev_centers, x, y)).cast("int")
-        stats = (
-            pts.select(now.alias("c"), x, y, changed.alias("ch"))
-            .groupBy("c")
-            .agg(F.avg(x).alias("mx"), F.avg(y).alias("my"), F.sum("ch").alias("ch"))
-            .collect()
-        )
-        moved = list(centers)
-        for r in stats:
-            moved[r.c] = (r.mx, r.my)
-        n_changed = sum(r.ch for r in stats)
+        # One global aggregate per round: per-cluster sums and counts as
+        # 3k conditional columns, plus the number of changed assignments.
+        c = F.col("c")
+        aggs = []
+        for j in range(len(centers)):
+            aggs += [
+                F.sum(F.when(c == j, F.col(x))).alias(f"sx{j}"),
+                F.sum(F.when(c == j, F.col(y))).alias(f"sy{j}"),
+                F.count(F.when(c == j, 1)).alias(f"n{j}"),
+            ]
+        row = pts.select(now.alias("c"), x, y, changed.alias("ch")).agg(*aggs, F.sum("ch").alias("ch")).collect()[0]
+        moved = [
+            (row[f"sx{j}"] / row[f"n{j}"], row[f"sy{j}"] / row[f"n{j}"]) if row[f"n{j}"] else centers[j]
+            for j in range(len(centers))
+        ]
+        n_changed = row["ch"] or 0
         prev_centers, centers = centers, moved
         if n_changed == 0:
             break

@@ -41,10 +41,10 @@ def carry_forward(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = d.withColumn("_local", F.last(value, ignorenulls=True).over(w))
-    # One row per (key, segment): the segment's last non-NULL value.
-    last_in_seg = d.groupBy(*keys, seg).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_last")
-    )
+    # One row per (key, segment): the running value at the segment's last
+    # row. The window output is already partitioned by (key, segment), so
+    # this aggregate needs no further exchange and no second scan.
+    last_in_seg = local.groupBy(*keys, seg).agg(F.max_by(F.col("_local"), F.col(order)).alias("_last"))
     carry = last_in_seg.select(
         *keys,
         seg,

@@ -19,6 +19,7 @@ from stormlake.functions import tracks as TF
 from stormlake.functions.text import empty_to_null, field_at, lenient_int, split_fields
 from stormlake.operators.sequence import carry_forward, time_bucket, with_previous
 from stormlake.operators.tracks import valid_observation
+from stormlake.session import checkpoint_root
 
 # Lines per segment of the header scan, and seconds per segment of the fix
 # sequence scan: both bound the rows one window task sorts.
@@ -150,9 +151,16 @@ def one_fix_per_time(fixes: DataFrame, extra: list[str] | None = None) -> DataFr
 
 
 def storm_observations(lines: DataFrame, with_radii: bool = False) -> DataFrame:
-    """The fix table: newest revision per storm, one row per storm time."""
+    """The fix table: newest revision per storm, one row per storm time.
+
+    The fix candidates feed both the per-storm revision choice and the rows
+    kept, so they are checkpointed once (compact typed rows, written to the
+    shared checkpoint folder) instead of re-reading and re-parsing the raw
+    text for each use."""
     extra = ["r34", "r50", "r64"] if with_radii else []
-    return one_fix_per_time(newest_revision_only(file_fixes(lines, with_radii)), extra)
+    checkpoint_root(lines.sparkSession)
+    fixes = file_fixes(lines, with_radii).checkpoint(eager=True)
+    return one_fix_per_time(newest_revision_only(fixes), extra)
 
 
 def with_previous_fix(fixes: DataFrame, values: list[str]) -> DataFrame:
