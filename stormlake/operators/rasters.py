@@ -137,11 +137,14 @@ def scan_time(name: Column | str) -> Column:
         + ss * F.lit(1_000_000)
         + tenth * F.lit(100_000)
     )
+    ts = F.timestamp_micros(F.unix_micros(jan1) + micros)
     valid = (
         (parts[0] != "")
         & doy.between(1, 366)
         & hh.between(0, 23)
         & mm.between(0, 59)
-        & ss.between(0, 60)
+        & ss.between(0, 59)
+        # Day 366 exists only in leap years.
+        & (F.year(F.timestamp_micros(F.unix_micros(jan1) + (doy - 1) * F.lit(86_400_000_000))) == year)
     )
-    return F.when(valid, F.timestamp_micros(F.unix_micros(jan1) + micros))
+    return F.when(valid, ts)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def read_track_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files at ``path``: ``value``, plus the
-    file's base name as ``source_file``. Line positions are not part of the
-    text source; jobs that need them read a landed-lines table instead."""
-    return spark.read.text(path).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
-        "value",
-    )
+    """One row per line of the text files under ``path``: ``value`` plus
+    ``source_file`` (a ``source_file=<name>`` folder level when the files
+    are laid out that way, else the file's base name). Line positions are
+    not part of the text source; jobs that need them read a landed-lines
+    table instead."""
+    df = spark.read.text(path)
+    if "source_file" in df.columns:
+        return df.select(F.col("source_file").cast("string"), "value")
+    return df.select(F.substring_index(F.col("_metadata.file_path"), "/", -1).alias("source_file"), "value")
