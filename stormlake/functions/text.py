@@ -19,9 +19,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_fields(c: Column | str) -> Column:
-    """Split on every comma, with no quoting; empty pieces are kept."""
-    return F.split(_col(c), ",", -1)
+def split_fields(c: Column | str, pieces: int = -1) -> Column:
+    """Split on every comma, with no quoting; empty pieces are kept. With
+    ``pieces`` > 0 the split stops there: the last piece holds the rest of
+    the line, so fields before it are exact and long tails are not split."""
+    return F.split(_col(c), ",", pieces)
 
 
 def field_count(c: Column | str) -> Column:

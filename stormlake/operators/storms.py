@@ -41,7 +41,8 @@ def classify_lines(lines: DataFrame, with_radii: bool = False) -> DataFrame:
     Output: source_file, line_no, header (struct of header_line_no, storm_id,
     storm_name, declared; NULL on fix lines) and the fix fields (NULL on
     header lines)."""
-    f = split_fields("value")
+    pieces = max(S.RADII_FIELDS[64]) + 2 if with_radii else S.FIELD_PRESSURE + 2
+    f = split_fields("value", pieces)
     parsed = lines.select(
         "source_file",
         "line_no",

@@ -15,6 +15,8 @@ from stormlake.functions.text import field_at, field_count, lenient_int, split_f
 from stormlake.functions.tracks import is_record_line, is_storm_id, wind_category
 
 TRACK_COLUMNS = [f.name for f in S.TRACK_TABLE.fields]
+# Pieces needed to read fields 0 to 7 exactly (the ninth holds the rest).
+HEAD_PIECES = S.FIELD_PRESSURE + 2
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_record_line("value"))
 
 
-def parse_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_fields(lines: DataFrame, keep: list[str] | None = None, count_fields: bool = True) -> DataFrame:
     """Name the fields of each line without validating them.
 
     Adds date, time, record_id, status, latitude, longitude (text, NULL past
@@ -30,7 +32,11 @@ def parse_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     Columns in ``keep`` are carried through.
     """
     keep = list(keep or [])
-    split = lines.select(*keep, split_fields("value").alias("_f"))
+    split = lines.select(
+        *keep,
+        split_fields("value", HEAD_PIECES).alias("_f"),
+        *([field_count("value").alias("field_count")] if count_fields else []),
+    )
     f = F.col("_f")
     return split.select(
         *keep,
@@ -41,7 +47,7 @@ def parse_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
         field_at(f, S.FIELD_LATITUDE).alias("latitude"),
         field_at(f, S.FIELD_LONGITUDE).alias("longitude"),
         lenient_int(F.get(f, S.FIELD_WIND)).alias("max_wind_knots"),
-        F.size(f).alias("field_count"),
+        *(["field_count"] if count_fields else []),
     )
 
 
@@ -62,7 +68,7 @@ def track_observations(lines: DataFrame, keep: list[str] | None = None) -> DataF
     """Validated, classified observations; every input row counts, repeats
     included. Output columns follow the track table (plus ``keep``)."""
     keep = list(keep or [])
-    parsed = parse_fields(record_lines(lines), keep=keep)
+    parsed = parse_fields(record_lines(lines), keep=keep, count_fields=False)
     return parsed.where(valid_observation()).select(
         *keep,
         "date",
@@ -82,13 +88,14 @@ def line_parse(lines: DataFrame) -> DataFrame:
 
 def header_line() -> F.Column:
     """True when the line is a storm header (first field is a storm id)."""
-    return is_storm_id(field_at(split_fields("value"), 0))
+    return is_storm_id(field_at(split_fields("value", 2), 0))
 
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Every non-header line the track table drops, with the first rule it
     fails: not_record, short_line, bad_wind, wind_sentinel, blank_status."""
-    f = split_fields("value")
+    # A capped split: fewer than seven pieces still means a short line.
+    f = split_fields("value", HEAD_PIECES)
     wind = lenient_int(F.get(f, S.FIELD_WIND))
     status = field_at(f, S.FIELD_STATUS)
     reason = (
