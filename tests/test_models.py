@@ -83,3 +83,40 @@ def test_features_never_look_ahead(spark):
     for t, r in base.items():
         feats = {c: r[c] for c in M.NUMERIC_FEATURES}
         assert feats == {c: after[t][c] for c in M.NUMERIC_FEATURES}
+
+
+def test_scene_intensity_not_worse_than_mean(spark):
+    from pyspark.sql import functions as F
+
+    from stormlake.plans import scenes as PS
+    from stormlake.sources import tables
+
+    folder = data_dir("sf0.1")
+    sf = PS.storm_scene_features(PS._scenes(spark, folder), M._fixes(spark, folder), tables.band_catalog(spark, folder))
+    sf = sf.checkpoint()
+    est = M.scene_intensity(sf).toPandas()
+    train_mean = sf.where(F.pmod(F.xxhash64("storm_id"), F.lit(5)) != 0).agg(F.avg("max_wind_knots")).collect()[0][0]
+    assert len(est) > 0
+    mae = (est.estimated_wind - est.max_wind_knots).abs().mean()
+    assert mae <= 1.05 * (train_mean - est.max_wind_knots).abs().mean()
+
+
+def _track(storm, points):
+    t0 = datetime(2001, 8, 1)
+    return [(storm, "X", "f", t0 + timedelta(hours=6 * i), None, "TS", la, lo, 40, None, "Non_Hurricane")
+            for i, (la, lo) in enumerate(points)]
+
+
+def test_track_shapes(spark):
+    # Made-up tracks: a straight mover, a recurving track and a loop.
+    straight = [(10.0 + i, -40.0) for i in range(8)]
+    recurve = [(15.0 + i * 0.5, -60.0 - 2 + abs(i - 4) * 0.8) for i in range(9)]
+    loop = [(float(20.0 + np.cos(a)), float(-70.0 + np.sin(a))) for a in np.linspace(0, 2 * np.pi * 1.5, 12)]
+    rows = _track("AL012001", straight) + _track("AL022001", recurve) + _track("AL032001", loop)
+    shapes = M.track_shapes(spark.createDataFrame(rows, S.STORM_FIXES)).toPandas().set_index("storm_id")
+    assert shapes.loc["AL012001", "straightness"] > 0.99
+    assert shapes.loc["AL032001", "straightness"] < 0.3
+    assert shapes.loc["AL032001", "total_turn_deg"] > 360
+    assert abs(shapes.loc["AL012001", "net_turn_deg"]) < 1e-6
+    clusters = M.track_shape_clusters(spark.createDataFrame(rows, S.STORM_FIXES)).toPandas().set_index("storm_id")
+    assert clusters.loc["AL012001", "shape"] == "straight" and clusters.loc["AL032001", "shape"] == "looping"
