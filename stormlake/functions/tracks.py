@@ -90,11 +90,35 @@ def storm_season(storm_id: Column | str) -> Column:
     return F.substring(_col(storm_id), 5, 4).try_cast("int")
 
 
+# Calendar fields in UTC from epoch arithmetic, so results do not depend on
+# the session time zone.
+
+
+def utc_date(ts: Column | str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+def utc_year(ts: Column | str) -> Column:
+    return F.year(utc_date(ts))
+
+
+def utc_month(ts: Column | str) -> Column:
+    return F.month(utc_date(ts))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    return F.floor(F.pmod(F.unix_seconds(_col(ts)), F.lit(86400)) / F.lit(3600)).cast("int")
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """The timestamp truncated to its whole UTC hour."""
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
+
+
 def is_synoptic(ts: Column | str) -> Column:
-    ts = _col(ts)
-    return (
-        F.hour(ts).isin(*SYNOPTIC_HOURS) & (F.minute(ts) == 0) & (F.second(ts) == 0)
-    )
+    """Exactly 00:00, 06:00, 12:00 or 18:00 UTC."""
+    within_day = F.pmod(F.unix_micros(_col(ts)), F.lit(86_400_000_000))
+    return F.pmod(within_day, F.lit(6 * 3_600_000_000)) == 0
 
 
 def hours_between(later: Column | str, earlier: Column | str) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormlake.functions.text import basename
+from stormlake.functions.tracks import utc_year
 from stormlake.operators import raster_kernels as K
 
 # Ship the kernels by value: workers need NumPy and PyArrow, not this package.
@@ -145,6 +146,6 @@ def scan_time(name: Column | str) -> Column:
         & mm.between(0, 59)
         & ss.between(0, 59)
         # Day 366 exists only in leap years.
-        & (F.year(F.timestamp_micros(F.unix_micros(jan1) + (doy - 1) * F.lit(86_400_000_000))) == year)
+        & (utc_year(F.timestamp_micros(F.unix_micros(jan1) + (doy - 1) * F.lit(86_400_000_000))) == year)
     )
     return F.when(valid, ts)

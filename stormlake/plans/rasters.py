@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stormlake import session as SS
 from stormlake.functions.text import basename
+from stormlake.functions.tracks import utc_hour_start
 from stormlake.operators import rasters as R
 from stormlake.operators.sequence import time_bucket, with_previous
 from stormlake.sources import lake, tables
@@ -142,7 +143,7 @@ def _summary_with_scan(files: DataFrame, decoder: str) -> DataFrame:
 def band_hour_stats(files: DataFrame, decoder: str = "npz") -> DataFrame:
     """Pooled pixel statistics per band and scan hour over readable files."""
     s = _summary_with_scan(files, decoder).where(F.col("band").isNotNull() & F.col("scan_time").isNotNull())
-    g = s.groupBy("band", F.date_trunc("hour", "scan_time").alias("scan_hour")).agg(
+    g = s.groupBy("band", utc_hour_start("scan_time").alias("scan_hour")).agg(
         F.count(F.lit(1)).alias("file_count"),
         F.sum("valid_pixels").alias("valid_pixels"),
         F.sum(F.col("total_pixels") - F.col("valid_pixels")).alias("missing_pixels"),

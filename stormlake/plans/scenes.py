@@ -75,12 +75,12 @@ def storm_imagery_coverage(summary: DataFrame, scene_rows: DataFrame) -> DataFra
     Storm lifetimes are cut to the span of the imagery, then repeated per
     day they cover and joined to scenes on the day."""
     s = scene_rows.select("filename", "band", "scan_time")
-    span = s.agg(F.min("scan_time").alias("lo"), F.max("scan_time").alias("hi")).collect()[0]
+    span = s.agg(F.min(F.unix_micros("scan_time")).alias("lo"), F.max(F.unix_micros("scan_time")).alias("hi")).collect()[0]
     if span.lo is None:
         return summary.sparkSession.createDataFrame(
             [], "storm_id string, scene_count bigint, band_count bigint, first_scene timestamp, last_scene timestamp"
         )
-    lo, hi = F.lit(span.lo).cast("timestamp"), F.lit(span.hi).cast("timestamp")
+    lo, hi = F.timestamp_micros(F.lit(span.lo)), F.timestamp_micros(F.lit(span.hi))
     live = summary.select("storm_id", "first_time", "last_time").where(
         (F.col("last_time") >= lo) & (F.col("first_time") <= hi)
     )

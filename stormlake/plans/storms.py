@@ -31,7 +31,7 @@ def storm_summary(fixes: DataFrame) -> DataFrame:
     return agg.select(
         "storm_id",
         "storm_name",
-        F.year("first_time").alias("start_year"),
+        TF.utc_year("first_time").alias("start_year"),
         "fix_count",
         "first_time",
         "last_time",
@@ -213,7 +213,7 @@ def track_density_grid(fixes: DataFrame, cell: float = 5.0) -> DataFrame:
     return located.groupBy(
         geo.cell_floor("lat_deg", cell).alias("cell_lat"),
         geo.cell_floor("lon_deg", cell).alias("cell_lon"),
-        F.month("obs_time").alias("month"),
+        TF.utc_month("obs_time").alias("month"),
     ).agg(
         F.count(F.lit(1)).alias("fix_count"),
         F.count_distinct("storm_id").alias("storm_count"),
@@ -235,7 +235,7 @@ def approx_distinct_storms_per_cell(fixes: DataFrame, cell: float = 5.0, lg_k: i
 
 
 def monthly_status_climatology(fixes: DataFrame) -> DataFrame:
-    return fixes.groupBy(F.month("obs_time").alias("month"), "status").agg(
+    return fixes.groupBy(TF.utc_month("obs_time").alias("month"), "status").agg(
         F.count(F.lit(1)).alias("fix_count"),
         F.count_distinct("storm_id").alias("storm_count"),
         F.avg(F.col("max_wind_knots").cast("double")).alias("mean_wind"),
