@@ -116,9 +116,9 @@ def utc_hour_start(ts: Column | str) -> Column:
 
 
 def is_synoptic(ts: Column | str) -> Column:
-    """Exactly 00:00, 06:00, 12:00 or 18:00 UTC."""
-    within_day = F.pmod(F.unix_micros(_col(ts)), F.lit(86_400_000_000))
-    return F.pmod(within_day, F.lit(6 * 3_600_000_000)) == 0
+    """Exactly on one of the synoptic hours (00, 06, 12, 18 UTC)."""
+    on_the_hour = F.pmod(F.unix_micros(_col(ts)), F.lit(3_600_000_000)) == 0
+    return on_the_hour & utc_hour(ts).isin(*SYNOPTIC_HOURS)
 
 
 def hours_between(later: Column | str, earlier: Column | str) -> Column:

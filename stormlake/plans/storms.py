@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormlake import schemas as S
 from stormlake.functions import geo
 from stormlake.functions import tracks as TF
 from stormlake.operators import storms as ST

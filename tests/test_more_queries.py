@@ -6,7 +6,6 @@ import re
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from compare import data_dir
 from stormlake.functions.names import name_key

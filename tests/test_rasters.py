@@ -164,3 +164,48 @@ def test_band_hour_stats_pool_pixels(spark):
     want = {k: v for k, (e, v) in _brute_force(folder).items() if e is None}
     assert sum(r.file_count for r in rows) == len(want)
     assert sum(r.valid_pixels for r in rows) == sum(v.size for v in want.values())
+
+
+def _pixels_with_shape(folder):
+    """Decoded pixel arrays (NaN for missing) of readable input files."""
+    df = pd.read_parquet(os.path.join(folder, "raster_files.parquet"))
+    out = {}
+    for path, length, content in zip(df["path"], df["length"], df["content"]):
+        name = path.rsplit("/", 1)[-1]
+        rest = path[len("raw/imagery/"):]
+        if not path.startswith("raw/imagery/") or "/" in rest or not name.endswith(".nc"):
+            continue
+        if name[:1] in ("_", ".") or length <= 0:
+            continue
+        try:
+            z = np.load(io.BytesIO(content), allow_pickle=False)
+            raw = z["CMI"]
+        except Exception:
+            continue
+        if raw.dtype.kind in "iu":
+            v = raw.astype(float) * float(z["CMI_scale_factor"]) + float(z["CMI_add_offset"])
+            v[raw == z["CMI__FillValue"]] = np.nan
+        else:
+            v = raw.astype(float)
+        out[name] = v
+    return out
+
+
+def test_tile_stats_exact(spark):
+    folder = data_dir("sf0.01")
+    got = {(r.filename, r.tile_row, r.tile_col): r for r in PR.raster_tile_stats_at(spark, folder).collect()}
+    arrays = _pixels_with_shape(folder)
+    assert len(got) == 16 * len(arrays)
+    for name, a in arrays.items():
+        a = a.reshape(-1, *a.shape[-2:])
+        h, w = a.shape[-2:]
+        for i in range(4):
+            for j in range(4):
+                block = a[:, i * h // 4:(i + 1) * h // 4, j * w // 4:(j + 1) * w // 4].reshape(-1)
+                v = block[~np.isnan(block)]
+                r = got[(name, i, j)]
+                assert r.valid_pixels == v.size
+                if v.size:
+                    assert math.isclose(r.mean_value, v.mean(), rel_tol=1e-12) and r.max_value == v.max()
+                else:
+                    assert r.mean_value is None and r.max_value is None
