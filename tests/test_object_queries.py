@@ -28,6 +28,7 @@ def test_matches_duckdb(spark, name, sf):
 
 
 def _listing(spark, keys):
+    # Made-up listing rows for the test.
     rows = [(k, s, None, "e", None) for k, s in keys]
     return spark.createDataFrame(rows, "object_key string, size_bytes bigint, last_modified timestamp, etag string, listed_at timestamp")
 
@@ -42,6 +43,7 @@ def test_select_objects_edges(spark):
 
 def test_land_objects_copies_bytes(spark, scratch):
     bucket = os.path.join(scratch, "bucket")
+    # Made-up object bytes for the test.
     payload = {"P/a/x.nc": os.urandom(1000), "P/a/y.nc": b"\x00\x01 made-up bytes"}
     for key, data in payload.items():
         os.makedirs(os.path.dirname(os.path.join(bucket, key)), exist_ok=True)

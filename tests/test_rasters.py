@@ -27,6 +27,8 @@ def files_frame(spark, items):
 
 
 F32 = np.float32
+# Made-up rasters for the test, including an archive cut short (h.nc) and
+# one without a CMI array (g.nc).
 EDGE = [
     ("raw/imagery/a.nc", npz(CMI=np.array([[1, 2], [3, 6]], F32))),
     ("raw/imagery/b.nc", npz(CMI=np.array([[1, np.nan], [3, np.nan]], F32))),
@@ -80,7 +82,7 @@ def test_feature_table_storage_rules(spark, scratch):
     with pytest.raises(ImportError):
         PR.build_feature_table(files_frame(spark, EDGE), out, decoder="netcdf")
     assert lake.read_feature_table(spark, out).count() == 7
-    # Only unreadable files: replaced by an empty, readable table.
+    # Only unreadable files (made-up junk bytes): replaced by an empty table.
     t = PR.build_feature_table(files_frame(spark, [("raw/imagery/j.nc", b"junk")]), out)
     assert t.count() == 0
     assert lake.read_feature_table(spark, os.path.join(scratch, "never")) is None
