@@ -84,8 +84,9 @@ def classify_lines(lines: DataFrame, with_radii: bool = False) -> DataFrame:
     return typed.where(keep).drop("_record")
 
 
-def attach_headers(classified: DataFrame, segment_lines: int = LINE_SEGMENT) -> DataFrame:
+def attach_headers(classified: DataFrame, segment_lines: int | None = None) -> DataFrame:
     """Give every line the nearest header at or before it in its file."""
+    segment_lines = segment_lines or LINE_SEGMENT
     return carry_forward(
         classified,
         keys=["source_file"],
