@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +42,13 @@ def refresh(
     the same raw zone rewrites the same tables."""
     track_path = posixpath.join(lake_dir, PT.TRACK_TABLE_NAME)
     feature_path = posixpath.join(lake_dir, PR.FEATURE_TABLE_NAME)
-    PT.write_track_table_from(track_lines, track_path)
-    features = PR.build_feature_table(raster_files, feature_path, decoder=decoder)
+    # The two builds are independent Spark jobs; submit them together so their
+    # stages share the cluster. Any failure is raised after both finish.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        tracks_done = pool.submit(PT.write_track_table_from, track_lines, track_path)
+        features_done = pool.submit(PR.build_feature_table, raster_files, feature_path, decoder)
+        tracks_done.result()
+        features = features_done.result()
     n_tracks = lake.read_track_table(spark, track_path).count()
     n_features = features.count() if features is not None else None
     return spark.createDataFrame(
