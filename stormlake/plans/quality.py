@@ -73,8 +73,10 @@ def late_line_report(lines: DataFrame, late_hours: float = 24.0) -> DataFrame:
     )
     per_file = per_line.groupBy("source_file").agg(F.min("line_landed").alias("first_landed"))
     delay = TF.hours_between("line_landed", "first_landed")
+    # One row per delivered file (each file holds a basin's whole revision,
+    # so there are few): broadcast, so no file's lines gather in one task.
     return (
-        per_line.join(per_file, "source_file")
+        per_line.join(F.broadcast(per_file), "source_file")
         .groupBy("source_file", "first_landed")
         .agg(
             F.count(F.lit(1)).alias("total_lines"),

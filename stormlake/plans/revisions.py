@@ -44,17 +44,23 @@ def file_ranks(lines: DataFrame) -> DataFrame:
 
 def revision_diff(lines: DataFrame) -> DataFrame:
     """Fixes added, removed or changed between each basin's newest file and
-    the one before it."""
-    ranks = file_ranks(lines).where(F.col("rank") <= 2)
-    fixes = per_file_fixes(lines).join(ranks.select("source_file", "rank"), "source_file")
-    basins_with_two = ranks.where(F.col("rank") == 2).select("basin")
-    new = fixes.where(F.col("rank") == 1).select(
+    the one before it.
+
+    The two files per basin are named up front (at most two per basin), so
+    fixes are selected by file name with a filter instead of joined on a
+    file or basin key, which would send a whole file to one task."""
+    ranked = file_ranks(lines).where(F.col("rank") <= 2).collect()
+    with_prev = {r.basin for r in ranked if r.rank == 2}
+    newest = [r.source_file for r in ranked if r.rank == 1 and r.basin in with_prev]
+    previous = [r.source_file for r in ranked if r.rank == 2]
+    fixes = per_file_fixes(lines)
+    new = fixes.where(F.col("source_file").isin(newest)).select(
         "basin", "storm_id", "obs_time", *[F.col(c).alias(f"n_{c}") for c in COMPARED], F.lit(True).alias("_n")
     )
-    old = fixes.where(F.col("rank") == 2).select(
+    old = fixes.where(F.col("source_file").isin(previous)).select(
         "basin", "storm_id", "obs_time", *[F.col(c).alias(f"o_{c}") for c in COMPARED], F.lit(True).alias("_o")
     )
-    both = new.join(basins_with_two, "basin", "left_semi").join(old, ["basin", "storm_id", "obs_time"], "full")
+    both = new.join(old, ["basin", "storm_id", "obs_time"], "full")
     same = F.lit(True)
     for c in COMPARED:
         same = same & F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}"))
@@ -123,8 +129,7 @@ def track_revision_merge_at(spark: SparkSession, data_dir: str) -> DataFrame:
     full raw zone, into a fresh fix table."""
     root = SS.run_folder(spark, "fix-table")
     lines = _lines(spark, data_dir)
-    ranks = file_ranks(lines)
-    older = lines.join(ranks.where(F.col("rank") > 1).select("source_file"), "source_file", "left_semi")
-    if not older.isEmpty():
-        merge_newest_revisions(older, root)
+    older_files = [r.source_file for r in file_ranks(lines).where(F.col("rank") > 1).collect()]
+    if older_files:
+        merge_newest_revisions(lines.where(F.col("source_file").isin(older_files)), root)
     return merge_newest_revisions(lines, root)
