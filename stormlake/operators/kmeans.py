@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormlake.session import checkpoint_root
+from stormlake.session import checkpoint_root, parallelism
 
 
 def assign(centers: list[tuple[float, float]], x: str = "x", y: str = "y") -> Column:
@@ -46,7 +46,7 @@ def lloyd(
     Returns the points with ``cluster``, the final centers and the number of
     rounds. A center that loses all its points stays where it is."""
     checkpoint_root(points.sparkSession)
-    pts = points.select(key, x, y).coalesce(max(1, points.sparkSession.sparkContext.defaultParallelism)).checkpoint(eager=True)
+    pts = points.select(key, x, y).coalesce(parallelism(points.sparkSession)).checkpoint(eager=True)
     centers = initial_centers(pts, k, key, x, y)
     prev_centers = None
     rounds = 0

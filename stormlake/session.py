@@ -31,7 +31,14 @@ RECOMMENDED_CONF = {
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, made on local sessions
     when none is configured."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) must name it.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -46,6 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def parallelism(spark: SparkSession, default: int = 8) -> int:
+    """Default task parallelism of the session."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.default.parallelism", str(default)))
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's outputs under the shared checkpoint folder."""
     return posixpath.join(
