@@ -7,9 +7,14 @@ skew-safe sequence operators; nothing collects a storm's fixes in one task.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stormlake import schemas as S
+from stormlake import session as SS
 from stormlake.functions import geo
 from stormlake.functions import tracks as TF
 from stormlake.operators import storms as ST
@@ -415,3 +420,43 @@ def peak_category_by_decade_at(spark, data_dir):
 
 def season_category_rollup_at(spark, data_dir):
     return season_category_rollup(storm_summary(fixes_at(spark, data_dir)))
+
+
+# ---- stored fix table ----------------------------------------------------------------
+
+FIX_PARTITIONS = ["basin", "season"]
+
+
+def write_fix_table(fixes: DataFrame, path: str) -> None:
+    """Store the fix table partitioned by basin and season (both from the
+    storm id), replacing any previous table. Rows are rebalanced on the
+    partition columns so each folder gets few files and a hot storm's
+    season is split across writers."""
+    (
+        fixes.select(
+            *ST.FIX_COLUMNS,
+            TF.storm_basin("storm_id").alias("basin"),
+            TF.storm_season("storm_id").alias("season"),
+        )
+        .hint("rebalance", *FIX_PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("compression", "snappy")
+        .partitionBy(*FIX_PARTITIONS)
+        .parquet(path)
+    )
+
+
+def read_fix_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored fix table with its declared schema, including the basin
+    and season partition columns (filters on them prune folders)."""
+    schema = T.StructType(
+        [*S.STORM_FIXES.fields, T.StructField("basin", T.StringType()), T.StructField("season", T.IntegerType())]
+    )
+    return spark.read.schema(schema).parquet(path)
+
+
+def storm_fix_table_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = posixpath.join(SS.run_folder(spark, "lake"), "storm_fixes")
+    write_fix_table(fixes_at(spark, data_dir), path)
+    return read_fix_table(spark, path).select(*ST.FIX_COLUMNS)

@@ -19,6 +19,7 @@ QUERIES = {
     "status_category_counts": tracks.status_category_counts_at,
     "unknown_status_report": tracks.unknown_status_report_at,
     "storm_observations": storms.storm_observations_at,
+    "storm_fix_table": storms.storm_fix_table_at,
     "storm_summary": storms.storm_summary_at,
     "storm_ace": storms.storm_ace_at,
     "season_summary": storms.season_summary_at,
