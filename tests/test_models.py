@@ -86,8 +86,6 @@ def test_features_never_look_ahead(spark):
 
 
 def test_scene_intensity_not_worse_than_mean(spark):
-    from pyspark.sql import functions as F
-
     from stormlake.plans import scenes as PS
     from stormlake.sources import tables
 
@@ -95,10 +93,14 @@ def test_scene_intensity_not_worse_than_mean(spark):
     sf = PS.storm_scene_features(PS._scenes(spark, folder), M._fixes(spark, folder), tables.band_catalog(spark, folder))
     sf = sf.checkpoint()
     est = M.scene_intensity(sf).toPandas()
-    train_mean = sf.where(F.pmod(F.xxhash64("storm_id"), F.lit(5)) != 0).agg(F.avg("max_wind_knots")).collect()[0][0]
-    assert len(est) > 0
+    assert len(est) == sf.count()
+    # Baseline: each fold's fixes estimated by the mean wind of the other folds.
+    base = []
+    for k, grp in est.groupby("fold"):
+        others = est[est.fold != k].max_wind_knots.mean()
+        base.extend((grp.max_wind_knots - others).abs())
     mae = (est.estimated_wind - est.max_wind_knots).abs().mean()
-    assert mae <= 1.05 * (train_mean - est.max_wind_knots).abs().mean()
+    assert mae <= 1.05 * np.mean(base)
 
 
 def _track(storm, points):
