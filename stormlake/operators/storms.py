@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stormlake import schemas as S
 from stormlake.functions import tracks as TF
 from stormlake.functions.text import empty_to_null, field_at, lenient_int, split_fields
+from stormlake.operators.joins import join_per_key
 from stormlake.operators.sequence import carry_forward, time_bucket, with_previous
 from stormlake.operators.tracks import valid_observation
 from stormlake.session import checkpoint_root
@@ -130,14 +131,14 @@ def newest_revision_only(fixes: DataFrame) -> DataFrame:
     (ties: greatest file name).
 
     The per-storm choice is an aggregate (one row per storm), joined back on
-    (storm_id, source_file); adaptive execution broadcasts it when small and
-    splits a hot storm's partition otherwise."""
+    (storm_id, source_file): broadcast after a size check, so a storm's
+    fixes never gather in one task."""
     best = (
         fixes.groupBy("storm_id")
         .agg(F.max(F.struct("revision", "source_file")).alias("_best"))
         .select("storm_id", F.col("_best.source_file").alias("source_file"))
     )
-    return fixes.join(best, ["storm_id", "source_file"], "left_semi")
+    return join_per_key(fixes, best, ["storm_id", "source_file"], "left_semi")
 
 
 def one_fix_per_time(fixes: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from stormlake.functions import tracks as TF
 from stormlake.functions.names import name_key_udf
 from stormlake.functions.text import field_at, lenient_int, split_fields
 from stormlake.operators import storms as ST
+from stormlake.operators.joins import join_per_key
 from stormlake.operators.sequence import carry_forward
 from stormlake.plans.storms import storm_summary
 from stormlake.sources import tables
@@ -73,10 +74,10 @@ def late_line_report(lines: DataFrame, late_hours: float = 24.0) -> DataFrame:
     )
     per_file = per_line.groupBy("source_file").agg(F.min("line_landed").alias("first_landed"))
     delay = TF.hours_between("line_landed", "first_landed")
-    # One row per delivered file (each file holds a basin's whole revision,
-    # so there are few): broadcast, so no file's lines gather in one task.
+    # One row per delivered file: broadcast after a size check, so no
+    # file's lines gather in one task.
     return (
-        per_line.join(F.broadcast(per_file), "source_file")
+        join_per_key(per_line, per_file, ["source_file"])
         .groupBy("source_file", "first_landed")
         .agg(
             F.count(F.lit(1)).alias("total_lines"),

@@ -16,6 +16,7 @@ from stormlake import session as SS
 from stormlake.functions.text import basename
 from stormlake.functions.tracks import utc_hour_start
 from stormlake.operators import rasters as R
+from stormlake.operators.joins import join_per_key
 from stormlake.operators.sequence import time_bucket, with_previous
 from stormlake.sources import lake, tables
 
@@ -226,7 +227,7 @@ def duplicate_content(files: DataFrame) -> DataFrame:
     groups = d.groupBy("length", "digest").agg(
         F.count(F.lit(1)).alias("group_size"), F.min("path").alias("group_first")
     ).where(F.col("group_size") >= 2)
-    return d.join(groups, ["length", "digest"]).select("path", "group_first", "group_size")
+    return join_per_key(d, groups, ["length", "digest"]).select("path", "group_first", "group_size")
 
 
 def basename_collisions(files: DataFrame) -> DataFrame:

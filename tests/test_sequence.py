@@ -42,3 +42,15 @@ def test_with_previous_matches_lag(spark):
             assert sorted(map(tuple, got.select("k", "o", "v", "prev_o", "prev_v").collect()), key=str) == sorted(
                 map(tuple, want.collect()), key=str
             )
+
+
+def test_join_per_key_both_paths(spark):
+    from stormlake.operators.joins import join_per_key
+
+    detail = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4)], "k string, v int")
+    per_key = spark.createDataFrame([("a", 10), ("b", 20)], "k string, w int")
+    for bound in (0, 100):
+        rows = sorted(map(tuple, join_per_key(detail, per_key, ["k"], max_rows=bound).collect()))
+        assert rows == [("a", 1, 10), ("a", 2, 10), ("b", 3, 20)]
+        plan = join_per_key(detail, per_key, ["k"], max_rows=bound)._jdf.queryExecution().optimizedPlan().toString()
+        assert ("broadcast" in plan.lower()) == (bound > 0)
