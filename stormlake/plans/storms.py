@@ -336,90 +336,90 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.track_lines(spark, data_dir, "source_file", "line_no", "value")
 
 
-def fixes_at(spark: SparkSession, data_dir: str, with_radii: bool = False) -> DataFrame:
+def load_fixes(spark: SparkSession, data_dir: str, with_radii: bool = False) -> DataFrame:
     return ST.storm_observations(_lines(spark, data_dir), with_radii=with_radii)
 
 
 def storm_observations_at(spark, data_dir):
-    return fixes_at(spark, data_dir)
+    return load_fixes(spark, data_dir)
 
 
 def storm_summary_at(spark, data_dir):
-    return storm_summary(fixes_at(spark, data_dir))
+    return storm_summary(load_fixes(spark, data_dir))
 
 
 def storm_ace_at(spark, data_dir):
-    return storm_ace(fixes_at(spark, data_dir))
+    return storm_ace(load_fixes(spark, data_dir))
 
 
 def season_summary_at(spark, data_dir):
-    fixes = fixes_at(spark, data_dir)
+    fixes = load_fixes(spark, data_dir)
     return season_summary(storm_summary(fixes), storm_ace(fixes))
 
 
 def rapid_intensification_events_at(spark, data_dir):
-    return rapid_intensification_events(fixes_at(spark, data_dir))
+    return rapid_intensification_events(load_fixes(spark, data_dir))
 
 
 def storm_motion_at(spark, data_dir):
-    return storm_motion(fixes_at(spark, data_dir))
+    return storm_motion(load_fixes(spark, data_dir))
 
 
 def storm_track_length_at(spark, data_dir):
-    fixes = fixes_at(spark, data_dir)
+    fixes = load_fixes(spark, data_dir)
     return storm_track_length(fixes, storm_motion(fixes))
 
 
 def landfall_events_at(spark, data_dir):
-    return landfall_events(fixes_at(spark, data_dir))
+    return landfall_events(load_fixes(spark, data_dir))
 
 
 def status_transitions_at(spark, data_dir):
-    return status_transitions(fixes_at(spark, data_dir))
+    return status_transitions(load_fixes(spark, data_dir))
 
 
 def category_duration_at(spark, data_dir):
-    return category_duration(fixes_at(spark, data_dir))
+    return category_duration(load_fixes(spark, data_dir))
 
 
 def genesis_points_at(spark, data_dir):
-    return genesis_points(fixes_at(spark, data_dir))
+    return genesis_points(load_fixes(spark, data_dir))
 
 
 def track_density_grid_at(spark, data_dir):
-    return track_density_grid(fixes_at(spark, data_dir))
+    return track_density_grid(load_fixes(spark, data_dir))
 
 
 def approx_distinct_storms_per_cell_at(spark, data_dir):
-    return approx_distinct_storms_per_cell(fixes_at(spark, data_dir))
+    return approx_distinct_storms_per_cell(load_fixes(spark, data_dir))
 
 
 def monthly_status_climatology_at(spark, data_dir):
-    return monthly_status_climatology(fixes_at(spark, data_dir))
+    return monthly_status_climatology(load_fixes(spark, data_dir))
 
 
 def off_synoptic_fixes_at(spark, data_dir):
-    return off_synoptic_fixes(fixes_at(spark, data_dir))
+    return off_synoptic_fixes(load_fixes(spark, data_dir))
 
 
 def storm_wind_radii_at(spark, data_dir):
-    return storm_wind_radii(fixes_at(spark, data_dir, with_radii=True))
+    return storm_wind_radii(load_fixes(spark, data_dir, with_radii=True))
 
 
 def top_storms_by_peak_wind_at(spark, data_dir):
-    return top_storms_by_peak_wind(storm_summary(fixes_at(spark, data_dir)))
+    return top_storms_by_peak_wind(storm_summary(load_fixes(spark, data_dir)))
 
 
 def strongest_storm_per_season_at(spark, data_dir):
-    return strongest_storm_per_season(storm_summary(fixes_at(spark, data_dir)))
+    return strongest_storm_per_season(storm_summary(load_fixes(spark, data_dir)))
 
 
 def peak_category_by_decade_at(spark, data_dir):
-    return peak_category_by_decade(storm_summary(fixes_at(spark, data_dir)))
+    return peak_category_by_decade(storm_summary(load_fixes(spark, data_dir)))
 
 
 def season_category_rollup_at(spark, data_dir):
-    return season_category_rollup(storm_summary(fixes_at(spark, data_dir)))
+    return season_category_rollup(storm_summary(load_fixes(spark, data_dir)))
 
 
 # ---- stored fix table ----------------------------------------------------------------
@@ -458,5 +458,5 @@ def read_fix_table(spark: SparkSession, path: str) -> DataFrame:
 
 def storm_fix_table_at(spark: SparkSession, data_dir: str) -> DataFrame:
     path = posixpath.join(SS.run_folder(spark, "lake"), "storm_fixes")
-    write_fix_table(fixes_at(spark, data_dir), path)
+    write_fix_table(load_fixes(spark, data_dir), path)
     return read_fix_table(spark, path).select(*ST.FIX_COLUMNS)

@@ -59,7 +59,7 @@ def test_storm_name_index(spark):
 
 def test_approx_distinct_storms_per_cell(spark):
     folder = data_dir("sf0.1")
-    fixes = PS.fixes_at(spark, folder).toPandas().dropna(subset=["lat_deg", "lon_deg"])
+    fixes = PS.load_fixes(spark, folder).toPandas().dropna(subset=["lat_deg", "lon_deg"])
     fixes["cl"] = np.floor(fixes.lat_deg / 5) * 5.0
     fixes["cn"] = np.floor(fixes.lon_deg / 5) * 5.0
     exact = fixes.groupby(["cl", "cn"]).storm_id.nunique()
