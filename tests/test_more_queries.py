@@ -143,3 +143,16 @@ def test_band_anomaly_and_cadence(spark):
         t = g.scan_time.sort_values()
         want += int(((t.diff().dt.total_seconds() / 60) > 60).sum())
     assert len(gaps) == want
+
+
+def test_split_fields_and_preview(spark):
+    from stormlake.plans import steps
+
+    folder = data_dir("odd")
+    lines = pd.read_parquet(f"{folder}/track_lines.parquet")
+    want = sorted((f, n, v.split(",")) for f, n, v in zip(lines.source_file, lines.line_no, lines.value))
+    got = sorted((r.source_file, r.line_no, list(r.fields)) for r in steps.split_fields_at(spark, folder).collect())
+    assert got == want
+    preview = [r.filename for r in steps.result_preview_at(spark, folder).collect()]
+    feats = sorted(r.filename for r in PR.decode_results(tables.raster_files(spark, folder)).where("error IS NULL").collect())
+    assert preview == feats[:20]
