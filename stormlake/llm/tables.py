@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormlake.session import checkpoint_root
+from stormlake.session import checkpoint_root, run_folder
 
 
 def documents(docs: DataFrame) -> DataFrame:
@@ -23,3 +23,10 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of docs whose doc_id is in kept, once each and with all their columns; rows without a doc_id stay."""
     named = docs.where("doc_id IS NOT NULL").join(kept.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """df, computed once and written as a table to the session's shared folder."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
