@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import io
 import math
-import zipfile
 
 import numpy as np
 import pyarrow as pa
@@ -68,11 +67,14 @@ def decode(content, decoder: str, variable: str):
     """(pixels, error): error is None, 'unreadable' or 'no_cmi'."""
     if content is None:
         return None, UNREADABLE
+    pixels = DECODERS[decoder]
     try:
-        return DECODERS[decoder](content, variable), None
+        return pixels(content, variable), None
     except MissingVariable:
         return None, NO_CMI
-    except (ValueError, OSError, EOFError, KeyError, TypeError, zipfile.BadZipFile, RuntimeError):
+    except ImportError:  # a decoder that isn't installed is no fault of the file
+        raise
+    except Exception:
         return None, UNREADABLE
 
 

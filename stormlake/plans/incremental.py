@@ -35,7 +35,7 @@ def _read_or_none(spark: SparkSession, schema, path: str) -> DataFrame | None:
 
 def load_new_track_lines(lines: DataFrame, root: str, landed_until_micros: int | None = None) -> int | None:
     """Append to the keyed track table under ``root`` every observation
-    whose line landed after the previous run (and, if given, no later than
+    whose line landed since the previous run (and, if given, no later than
     ``landed_until_micros``). A line is identified by (source_file,
     line_no); one already stored is never added again. Progress (the
     greatest landing time loaded) is recorded after the table write.
@@ -47,7 +47,8 @@ def load_new_track_lines(lines: DataFrame, root: str, landed_until_micros: int |
     landed = F.unix_micros("landed_at")
     batch = lines
     if since is not None:
-        batch = batch.where(landed > F.lit(since))
+        # Lines can still arrive with the last landing time; those stored already are left out below.
+        batch = batch.where(landed >= F.lit(since))
     if landed_until_micros is not None:
         batch = batch.where(landed <= F.lit(int(landed_until_micros)))
     upto = batch.agg(F.max(landed)).collect()[0][0]

@@ -70,18 +70,18 @@ def build_with_quarantine(lines: DataFrame, lake_dir: str) -> DataFrame:
 def sql_over_lake(
     spark: SparkSession,
     lake_dir: str,
-    statement: str = LAKE_OVERVIEW_SQL,
+    statement: str | None = None,
     tracks_view: str = "tracks",
     features_view: str = "raster_features",
 ) -> DataFrame:
     """Register the stored track and feature tables as session views and run
-    ``statement`` (``{tracks}`` and ``{features}`` name the views)."""
+    ``statement`` unchanged, or an overview of both tables without one."""
     lake.read_track_table(spark, posixpath.join(lake_dir, PT.TRACK_TABLE_NAME)).createOrReplaceTempView(tracks_view)
     feats = lake.read_feature_table(spark, posixpath.join(lake_dir, PR.FEATURE_TABLE_NAME))
     if feats is None:
         feats = spark.createDataFrame([], S.FEATURE_TABLE)
     feats.createOrReplaceTempView(features_view)
-    return spark.sql(statement.format(tracks=tracks_view, features=features_view))
+    return spark.sql(statement or LAKE_OVERVIEW_SQL.format(tracks=tracks_view, features=features_view))
 
 
 # ---- entry points over a raw-zone folder -------------------------------------------

@@ -37,7 +37,7 @@ def commits(spark: SparkSession, root: str) -> DataFrame:
 
 def read(spark: SparkSession, root: str, schema) -> DataFrame:
     """The current table: the latest committed folder of every slice."""
-    paths = [r.path for r in commits(spark, root).collect()]
+    paths = [r.path for r in commits(spark, root).collect() if r.path]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -46,19 +46,21 @@ def read(spark: SparkSession, root: str, schema) -> DataFrame:
 def commit_slices(df: DataFrame, root: str, slice_col: str, versions: dict[str, tuple[int, str]]) -> None:
     """Write the rows of ``df`` as the new content of every slice named in
     ``versions`` (slice -> (version, tag)) in one partitioned write, then
-    record all of them in one commit file, so they become visible together."""
+    record all of them in one commit file, so they become visible together.
+    A slice without rows is recorded without a folder and reads as empty."""
     spark = df.sparkSession
     folder = posixpath.join(root, f"write-{uuid.uuid4().hex}")
     (
         df.where(F.col(slice_col).isin(list(versions)))
-        .repartition(slice_col)
+        .hint("rebalance", slice_col)
         .write.mode("errorifexists")
         .option("compression", "snappy")
         .partitionBy(slice_col)
         .parquet(folder)
     )
+    written = {str(r[0]) for r in spark.read.schema(df.schema).parquet(folder).select(slice_col).distinct().collect()}
     records = [
-        (name, version, tag, posixpath.join(folder, f"{slice_col}={name}"))
+        (name, version, tag, posixpath.join(folder, f"{slice_col}={name}") if name in written else None)
         for name, (version, tag) in versions.items()
     ]
     spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(_commits_path(root))

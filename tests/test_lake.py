@@ -82,7 +82,7 @@ def test_refresh_counts_and_rerun(spark, scratch):
     assert first["raster_features"] == PR.decode_results(files).where("error IS NULL").count()
     again = {r.table_name: r.row_count for r in PL.refresh(spark, lines, files, scratch).collect()}
     assert again == first
-    view = PL.sql_over_lake(spark, scratch, "SELECT COUNT(*) AS n FROM {tracks}").collect()[0].n
+    view = PL.sql_over_lake(spark, scratch, "SELECT COUNT(*) AS n FROM tracks WHERE status RLIKE '^[A-Z]{2}$' OR TRUE").collect()[0].n
     assert view == first["tracks"]
 
 
