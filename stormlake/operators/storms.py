@@ -103,8 +103,12 @@ def file_fixes(lines: DataFrame, with_radii: bool = False) -> DataFrame:
 
     One row per input row of a valid fix line that follows a header and has
     a valid calendar time; repeated deliveries of a line stay repeated.
-    Columns: the fix columns plus line_no and revision (yyyymmdd text)."""
-    blocks = attach_headers(classify_lines(lines, with_radii=with_radii))
+    Columns: the fix columns plus line_no and revision (yyyymmdd text).
+
+    Finding a line's header uses the typed lines twice, so they are
+    checkpointed and the raw text is read and parsed once."""
+    checkpoint_root(lines.sparkSession)
+    blocks = attach_headers(classify_lines(lines, with_radii=with_radii).checkpoint())
     fixes = blocks.where(F.col("header").isNull() & F.col("block").isNotNull())
     radii = [F.col(f"r{k}") for k in (34, 50, 64)] if with_radii else []
     out = fixes.select(

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from stormlake.functions.text import basename
 from stormlake.operators.rasters import IMAGERY_FOLDER
-from stormlake.sources import tables
+from stormlake.sources import lake, tables
 
 DEFAULT_PREFIX = "CMIP-FD/2023/240/12/"
 DEFAULT_CAP = 10
+LANDED_COLUMNS = "path string, modification_time timestamp, length bigint"
 KEY_PATTERN = r"^([^/]+)/([0-9]{4})/([0-9]{3})/([0-9]{2})/([^/]+)$"
 
 
@@ -92,23 +93,27 @@ def land_objects(
     """Copy the selected objects' bytes unchanged into the raw-zone table at
     ``raw_zone`` (rows shaped like a binary-file scan, path
     ``<folder>/<base name>``). Executors read and write the bytes; only the
-    selected keys, at most the selection cap, reach the driver. Returns the
-    rows landed by this call, read back without content."""
-    keys = [r.object_key for r in selected.select("object_key").collect()]
+    selected keys, at most the selection cap, reach the driver.
+
+    A path is landed once: objects that are there already stay as they are,
+    and of selected keys with equal base names the last is taken. Returns the
+    rows of the selected objects, read back without content."""
+    prefix = folder.rstrip("/") + "/"
+    keys = {prefix + r.object_key.rsplit("/", 1)[-1]: r.object_key for r in selected.select("object_key").collect()}
     if not keys:
-        return spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
+        return spark.createDataFrame([], LANDED_COLUMNS)
+    stored = lake.read_if_stored(spark, raw_zone, LANDED_COLUMNS)
+    there = set() if stored is None else {r.path for r in stored.where(F.col("path").isin(list(keys))).select("path").collect()}
     root = bucket_root.rstrip("/")
-    blobs = spark.read.format("binaryFile").load([f"{root}/{k}" for k in keys])
-    landed = blobs.select(
-        F.concat(F.lit(folder.rstrip("/") + "/"), basename("path")).alias("path"),
-        F.col("modificationTime").alias("modification_time"),
-        "length",
-        "content",
-    )
-    landed.write.mode("append").parquet(raw_zone)
-    prefix = folder.rstrip("/") + "/"
-    names = [prefix + k.rsplit("/", 1)[-1] for k in keys]
-    return spark.read.parquet(raw_zone).where(F.col("path").isin(names)).select("path", "modification_time", "length")
+    new = [f"{root}/{key}" for path, key in keys.items() if path not in there]
+    if new:
+        spark.read.format("binaryFile").load(new).select(
+            F.concat(F.lit(prefix), basename("path")).alias("path"),
+            F.col("modificationTime").alias("modification_time"),
+            "length",
+            "content",
+        ).write.mode("append").parquet(raw_zone)
+    return spark.read.schema(LANDED_COLUMNS).parquet(raw_zone).where(F.col("path").isin(list(keys)))
 
 
 # ---- entry points over a raw-zone folder -------------------------------------------

@@ -12,6 +12,7 @@ from stormlake.operators import storms as ST
 from stormlake.operators.joins import join_per_key
 from stormlake.operators.sequence import carry_forward
 from stormlake.plans.storms import storm_summary
+from stormlake.session import checkpoint_root
 from stormlake.sources import tables
 
 
@@ -59,7 +60,7 @@ def conflicting_fixes(lines: DataFrame) -> DataFrame:
         fixes.groupBy("source_file", "storm_id", "obs_time")
         .agg(
             F.count_distinct("line_no").alias("line_count"),
-            (F.count_distinct(values) > 1).alias("values_differ"),
+            (~F.min(values).eqNullSafe(F.max(values))).alias("values_differ"),
         )
         .where(F.col("line_count") >= 2)
     )
@@ -68,10 +69,12 @@ def conflicting_fixes(lines: DataFrame) -> DataFrame:
 def late_line_report(lines: DataFrame, late_hours: float = 24.0) -> DataFrame:
     """Per file: lines landing more than ``late_hours`` after the file began
     to land, the largest delay, and redelivered rows. Lines are reduced to
-    one row each before the per-file start is joined back."""
+    one row each before the per-file start is joined back, and checkpointed
+    for their two uses."""
+    checkpoint_root(lines.sparkSession)
     per_line = lines.groupBy("source_file", "line_no").agg(
         F.min("landed_at").alias("line_landed"), F.count(F.lit(1)).alias("_rows")
-    )
+    ).checkpoint()
     per_file = per_line.groupBy("source_file").agg(F.min("line_landed").alias("first_landed"))
     delay = TF.hours_between("line_landed", "first_landed")
     # One row per delivered file: broadcast after a size check, so no

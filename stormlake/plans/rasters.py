@@ -186,10 +186,12 @@ def quantity_summary(files: DataFrame, bands: DataFrame, decoder: str = "npz") -
 def band_anomaly(features: DataFrame) -> DataFrame:
     """Standard score of each scene's mean within its band. Band statistics
     are one aggregate row per band (a two-digit number, so at most 100
-    rows), broadcast back to the scenes."""
+    rows), broadcast back to the scenes. The means are checkpointed, so
+    imagery behind ``features`` is decoded once."""
+    SS.checkpoint_root(features.sparkSession)
     f = features.where(F.col("mean_radiance").isNotNull()).select(
         "filename", R.band("filename").alias("band"), "mean_radiance"
-    ).where(F.col("band").isNotNull())
+    ).where(F.col("band").isNotNull()).checkpoint()
     stats = f.groupBy("band").agg(
         F.avg(F.col("mean_radiance").cast("double")).alias("band_mean"),
         F.stddev_samp(F.col("mean_radiance").cast("double")).alias("band_std"),
@@ -222,8 +224,10 @@ def _digest() -> F.Column:
 def duplicate_content(files: DataFrame) -> DataFrame:
     """Non-empty files whose bytes equal another file's (compared by length
     and SHA-256). Groups are aggregates joined back by digest, so a large
-    group of copies is never gathered into one task."""
-    d = files.where(F.col("length") > 0).select("path", F.col("length"), _digest().alias("digest"))
+    group of copies is never gathered into one task. The digests are
+    checkpointed, so file bytes are read and hashed once."""
+    SS.checkpoint_root(files.sparkSession)
+    d = files.where(F.col("length") > 0).select("path", F.col("length"), _digest().alias("digest")).checkpoint()
     groups = d.groupBy("length", "digest").agg(
         F.count(F.lit(1)).alias("group_size"), F.min("path").alias("group_first")
     ).where(F.col("group_size") >= 2)

@@ -8,6 +8,7 @@ folder with no data files) reads as zero rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from stormlake import schemas as S
@@ -46,8 +47,13 @@ def write_feature_table(features: DataFrame, path: str) -> None:
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored feature table, or None when it was never written."""
+    return read_if_stored(spark, path, S.FEATURE_TABLE)
+
+
+def read_if_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """A Parquet table, or None when it was never written."""
     try:
-        df = spark.read.schema(S.FEATURE_TABLE).parquet(path)
+        df = spark.read.schema(schema).parquet(path)
         df.limit(0).collect()
         return df
     except AnalysisException as exc:

@@ -54,6 +54,9 @@ def test_land_objects_copies_bytes(spark, scratch):
     objects.land_objects(spark, objects.select_objects(latest, "P/a/", 10), bucket, raw)
     got = {r.path: bytes(r.content) for r in spark.read.parquet(raw).collect()}
     assert got == {f"raw/imagery/{k.rsplit('/', 1)[1]}": v for k, v in payload.items()}
+    again = objects.land_objects(spark, objects.select_objects(latest, "P/a/", 10), bucket, raw)
+    assert sorted(r.path for r in again.collect()) == sorted(got)
+    assert spark.read.parquet(raw).count() == 2
     empty = objects.land_objects(spark, objects.select_objects(latest, "none/", 10), bucket, raw)
     assert empty.count() == 0
     assert spark.read.parquet(raw).count() == 2
