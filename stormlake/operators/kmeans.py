@@ -20,12 +20,10 @@ def assign(centers: list[tuple[float, float]], x: str = "x", y: str = "y") -> Co
     the lower index."""
     if not centers:
         return F.lit(None).cast("int")
-    dists = [
-        (F.col(x) - F.lit(float(cx))) * (F.col(x) - F.lit(float(cx)))
-        + (F.col(y) - F.lit(float(cy))) * (F.col(y) - F.lit(float(cy)))
-        for cx, cy in centers
-    ]
-    arr = F.array(*dists)
+    # The centers are one array value, not numbers in the expression, so every
+    # round runs the same compiled code.
+    points = F.array(*[F.struct(F.lit(float(cx)).alias("x"), F.lit(float(cy)).alias("y")) for cx, cy in centers])
+    arr = F.transform(points, lambda p: (F.col(x) - p["x"]) * (F.col(x) - p["x"]) + (F.col(y) - p["y"]) * (F.col(y) - p["y"]))
     # array_position finds the first minimum, so ties go to the lower index.
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
