@@ -6,9 +6,11 @@ import os
 import numpy as np
 
 from stormlake.operators import tracks as T
+from stormlake.operators.storms import storm_observations
 from stormlake.plans import rasters as PR
+from stormlake.sources import tables
 from stormlake.sources.rasters import scan_raster_files
-from stormlake.sources.tracks import read_track_text
+from stormlake.sources.tracks import read_ordered_track_text, read_track_text
 
 
 def _npz(a):
@@ -49,3 +51,40 @@ def test_binary_file_scan_applies_the_input_rules(spark, scratch):
     got = {r.filename: r.mean_radiance for r in PR.decode_results(files).collect()}
     assert got == {"a.nc": 3.0, "b c.nc": 4.0}
     assert scan_raster_files(spark, os.path.join(scratch, "missing")).count() == 0
+
+
+def test_storm_fixes_from_text_equal_those_from_the_table(spark, scratch):
+    table = tables.track_lines(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "source_file", "line_no", "value")
+    lines = table.dropDuplicates(["source_file", "line_no"]).orderBy("source_file", "line_no").toPandas()
+    for name, rows in lines.groupby("source_file"):
+        with open(os.path.join(scratch, name), "w", newline="") as fh:
+            fh.writelines(f"{value}\n" for value in rows["value"].fillna(""))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        text = read_ordered_track_text(spark, scratch)
+        assert text.rdd.getNumPartitions() > lines["source_file"].nunique()
+        got = text.toPandas().sort_values(["source_file", "line_no"])
+        fixes = storm_observations(text)
+        # A carriage return before the line's end belongs to the ending.
+        assert got["value"].tolist() == lines["value"].fillna("").str.removesuffix("\r").tolist()
+        assert not got.duplicated(["source_file", "line_no"]).any()
+        expected = storm_observations(table)
+        assert fixes.count() == expected.count() > 0
+        assert fixes.exceptAll(expected).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_lines_of_one_byte_keep_their_order_across_blocks(spark, scratch):
+    # Made-up file of empty lines, the most lines that a block can hold.
+    with open(os.path.join(scratch, "empty_lines.txt"), "w") as fh:
+        fh.write("\n" * 1000 + "end")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        rows = sorted((r.line_no, r.value) for r in read_ordered_track_text(spark, scratch).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert len({n for n, _ in rows}) == 1001
+    assert rows[-1][1] == "end"
