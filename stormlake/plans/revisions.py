@@ -47,35 +47,30 @@ def revision_diff(lines: DataFrame) -> DataFrame:
     the one before it.
 
     The two files per basin are named up front (at most two per basin), so
-    fixes are selected by file name with a filter instead of joined on a
-    file or basin key, which would send a whole file to one task."""
+    only their lines are read, and one aggregate by storm time compares them.
+    A join on a file or basin key would send a whole file to one task."""
     ranked = file_ranks(lines).where(F.col("rank") <= 2).collect()
     with_prev = {r.basin for r in ranked if r.rank == 2}
     newest = [r.source_file for r in ranked if r.rank == 1 and r.basin in with_prev]
     previous = [r.source_file for r in ranked if r.rank == 2]
-    fixes = per_file_fixes(lines)
-    new = fixes.where(F.col("source_file").isin(newest)).select(
-        "basin", "storm_id", "obs_time", *[F.col(c).alias(f"n_{c}") for c in COMPARED], F.lit(True).alias("_n")
+    is_new = F.col("source_file").isin(newest)
+    values = F.struct(*COMPARED)
+    fixes = per_file_fixes(lines.where(F.col("source_file").isin(newest + previous)))
+    both = fixes.groupBy("basin", "storm_id", "obs_time").agg(
+        F.max(F.when(is_new, values)).alias("_n"), F.max(F.when(~is_new, values)).alias("_o")
     )
-    old = fixes.where(F.col("source_file").isin(previous)).select(
-        "basin", "storm_id", "obs_time", *[F.col(c).alias(f"o_{c}") for c in COMPARED], F.lit(True).alias("_o")
-    )
-    both = new.join(old, ["basin", "storm_id", "obs_time"], "full")
-    same = F.lit(True)
-    for c in COMPARED:
-        same = same & F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}"))
     change = (
         F.when(F.col("_o").isNull(), "added")
         .when(F.col("_n").isNull(), "removed")
-        .when(~same, "changed")
+        .when(~F.col("_n").eqNullSafe(F.col("_o")), "changed")
     )
     return both.select(
         "basin",
         "storm_id",
         "obs_time",
         change.alias("change"),
-        F.col("o_max_wind_knots").alias("old_wind"),
-        F.col("n_max_wind_knots").alias("new_wind"),
+        F.col("_o.max_wind_knots").alias("old_wind"),
+        F.col("_n.max_wind_knots").alias("new_wind"),
     ).where(F.col("change").isNotNull())
 
 
