@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormlake import session as SS
 from stormlake.functions.tracks import hours_between
 from stormlake.operators import rasters as R
 from stormlake.operators import storms as ST
@@ -49,19 +50,26 @@ def scene_storm_match(scene_rows: DataFrame, fixes: DataFrame, max_hours: int =
 def storm_scene_features(
     scene_rows: DataFrame, fixes: DataFrame, bands: DataFrame, minutes: int = 30
 ) -> DataFrame:
-    """Per fix, statistics of infrared scenes scanned within ``minutes``."""
+    """Per fix, statistics of infrared scenes scanned within ``minutes``.
+
+    Scenes of one scan time are summed up first, so a busy hour meets its
+    fixes as a few rows."""
     ir = (
         bands.where(F.col("quantity") == PR.BRIGHTNESS_TEMPERATURE).select(F.col("band").alias("_b"))
     )
     s = scene_rows.where(F.col("mean_radiance").isNotNull()).join(
         F.broadcast(ir), F.col("band") == F.col("_b"), "left_semi"
-    ).select("scan_time", "mean_radiance", "max_radiance")
+    ).groupBy("scan_time").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("mean_radiance").cast("double")).alias("_sum"),
+        F.min("max_radiance").alias("_coldest"),
+    )
     f = fixes.select("storm_id", "obs_time", "max_wind_knots")
     pairs = window_join(f, "obs_time", s, "scan_time", before_seconds=minutes * 60, after_seconds=minutes * 60)
     return pairs.groupBy("storm_id", "obs_time", "max_wind_knots").agg(
-        F.count(F.lit(1)).alias("scene_count"),
-        F.avg(F.col("mean_radiance").cast("double")).alias("mean_of_means"),
-        F.min("max_radiance").alias("coldest_max"),
+        F.sum("_n").alias("scene_count"),
+        (F.sum("_sum") / F.sum("_n")).alias("mean_of_means"),
+        F.min("_coldest").alias("coldest_max"),
     )
 
 
@@ -73,8 +81,10 @@ def storm_imagery_coverage(summary: DataFrame, scene_rows: DataFrame) -> DataFra
     """Scenes scanned during each storm's lifetime (both ends inclusive).
 
     Storm lifetimes are cut to the span of the imagery, then repeated per
-    day they cover and joined to scenes on the day."""
-    s = scene_rows.select("filename", "band", "scan_time")
+    day they cover and joined to scenes on the day. The scenes are
+    checkpointed, so imagery behind them is decoded once."""
+    SS.checkpoint_root(scene_rows.sparkSession)
+    s = scene_rows.select("filename", "band", "scan_time").checkpoint()
     span = s.agg(F.min(F.unix_micros("scan_time")).alias("lo"), F.max(F.unix_micros("scan_time")).alias("hi")).collect()[0]
     if span.lo is None:
         return summary.sparkSession.createDataFrame(

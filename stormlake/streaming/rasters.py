@@ -41,12 +41,16 @@ def decode_stream(files: DataFrame, root: str, decoder: str = "npz"):
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         part = f"batch-{batch_id:012d}"
-        batch.where(F.col("error").isNull()).drop("error").write.mode("overwrite").parquet(
-            posixpath.join(root, FEATURES, part)
-        )
-        batch.where(F.col("error").isNotNull()).select("filename", "error").write.mode("overwrite").parquet(
-            posixpath.join(root, ERRORS, part)
-        )
+        batch.persist()  # small result rows, so both writes share one decoding
+        try:
+            batch.where(F.col("error").isNull()).drop("error").write.mode("overwrite").parquet(
+                posixpath.join(root, FEATURES, part)
+            )
+            batch.where(F.col("error").isNotNull()).select("filename", "error").write.mode("overwrite").parquet(
+                posixpath.join(root, ERRORS, part)
+            )
+        finally:
+            batch.unpersist()
 
     q = (
         decoded.writeStream.foreachBatch(sink)
