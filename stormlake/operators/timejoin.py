@@ -19,12 +19,6 @@ def bucket_of(ts: str | Column, seconds: int) -> Column:
     return F.floor(F.unix_seconds(c) / F.lit(seconds))
 
 
-def with_buckets(df: DataFrame, ts: str, seconds: int, offsets: list[int], name: str = "_bucket") -> DataFrame:
-    """Repeat each row into the buckets ``bucket(ts) + k`` for k in offsets."""
-    b = bucket_of(ts, seconds)
-    return df.withColumn(name, F.explode(F.array(*[b + F.lit(k) for k in offsets])))
-
-
 def window_join(
     left: DataFrame,
     left_ts: str,
@@ -35,11 +29,13 @@ def window_join(
 ) -> DataFrame:
     """Pairs with ``left_ts - before <= right_ts <= left_ts + after``.
 
-    The right side is repeated into the left buckets its window reaches
-    (bucket width = before + after, so at most three buckets)."""
+    The right side is repeated into the left buckets its window reaches:
+    two, as a bucket is as wide as the window."""
     width = max(before_seconds + after_seconds, 1)
     lb = left.withColumn("_bucket", bucket_of(left_ts, width))
-    rb = with_buckets(right, right_ts, width, [-1, 0, 1])
+    seconds = F.unix_seconds(F.col(right_ts))
+    first, last = (F.floor((seconds + F.lit(shift)) / F.lit(width)) for shift in (-after_seconds, before_seconds))
+    rb = right.withColumn("_bucket", F.explode(F.sequence(first, last)))
     lt, rt = F.unix_micros(F.col(left_ts)), F.unix_micros(F.col(right_ts))
     cond = (rt >= lt - F.lit(before_seconds * 1_000_000)) & (rt <= lt + F.lit(after_seconds * 1_000_000))
     return lb.join(rb, "_bucket").where(cond).drop("_bucket")
