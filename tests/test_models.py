@@ -1,10 +1,13 @@
 """Learning queries: k-means against a NumPy version, forecast and
 classifier quality on later seasons, and features that never look ahead."""
 
+import os
 from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from compare import data_dir
 from stormlake import schemas as S
@@ -56,6 +59,14 @@ def test_kmeans_ties_and_duplicate_positions(spark):
     assert len(centers) == 3 and got["a"] == got["b"] == 0
 
 
+def test_a_saved_forecast_model_can_be_used_again(spark, scratch):
+    ex = M.examples(M._fixes(spark, data_dir("sf0.01"))).checkpoint()
+    path = os.path.join(scratch, "forecast")
+    first = {(r.storm_id, r.obs_time): r.predicted_24h for r in M.intensity_forecast(ex, path).collect()}
+    later = PipelineModel.load(path).transform(ex.where(F.col("year") >= M.SPLIT_YEAR)).collect()
+    assert first and first == {(r.storm_id, r.obs_time): r.wind_now + r.prediction for r in later}
+
+
 def test_forecast_and_classifier_quality(spark):
     ex = M.examples(M._fixes(spark, data_dir("sf0.1"))).checkpoint()
     f = M.intensity_forecast(ex).toPandas()
