@@ -154,10 +154,10 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()]
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack: int = 0, least_words: int = 1) -> tuple[DataFrame, DataFrame]:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack: int = 0) -> tuple[DataFrame, DataFrame]:
     """Occurrences of benchmark passages (doc_id, item_id, start, length), and the number of words of each document.
 
-    A passage is `window` consecutive words of an item, or a whole item of fewer, but at least least_words words.
+    A passage is `window` consecutive words of an item, or a whole item of fewer.
     With a slack these are proximity matches: the words stand at most that many places from where the passage has them.
     """
     spark = docs.sparkSession
@@ -169,7 +169,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, s
         lengths = lengths or document_lengths(index)
         if len(phrases.words):
             ids = spark.createDataFrame([(n, i) for n, i in enumerate(phrases.items)], "item long, item_id long")
-            matches.append(find_phrases(index, phrases, slack).where(F.col("length") >= least_words).join(F.broadcast(ids), "item").drop("item"))
+            matches.append(find_phrases(index, phrases, slack).join(F.broadcast(ids), "item").drop("item"))
     found = matches[0] if matches else spark.createDataFrame([], "doc_id long, start long, length long, item_id long")
     for more in matches[1:]:
         found = found.unionByName(more)
@@ -212,12 +212,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, least_words: int = 8) -> DataFrame:
-    """The documents without those that hold a benchmark passage; all columns stay.
-
-    Items of fewer than least_words words could stand in any text and don't count.
-    """
-    matches, lengths = benchmark_matches(docs, benchmark, window, least_words=least_words)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The documents without those that contamination calls contaminated, by short items too; all columns stay."""
+    matches, lengths = benchmark_matches(docs, benchmark, window)
     return keep_rows(docs, lengths.join(matches, "doc_id", "left_anti"))
 
 

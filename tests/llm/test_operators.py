@@ -176,3 +176,11 @@ def test_toxic_documents_are_found_on_held_out_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     got = toxicity.score_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).where("held_out").collect()
     assert got and sum(x.predicted == (x.doc_id % 5 == 0) for x in got) > 0.95 * len(got)
+
+
+def test_short_benchmark_items_count(spark):
+    # Made-up documents and a made-up question of two words.
+    docs = spark.createDataFrame([(1, "a Short  answer indeed"), (2, "an answer, short"), (3, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "short answer")], "item_id long, text string")
+    assert plain(decontamination.drop_contaminated(docs, benchmark), "doc_id") == [(2,), (3,)]
+    assert plain(decontamination.contamination(docs, benchmark).where("NOT contaminated"), "doc_id") == [(2,), (3,)]
