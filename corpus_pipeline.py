@@ -2,7 +2,9 @@
 
 Each stage takes the documents that the one before it kept: toxic documents go,
 then exact copies, near copies and documents with benchmark passages, and what
-is left is encoded as byte-level BPE tokens. run() writes every stage as a
+is left is encoded as byte-level BPE tokens. Every row is judged for itself, by
+a key of its own, so rows that share a doc_id or have none are neither lost nor
+let through. run() writes every stage as a
 Parquet table in the session's shared folder, so that a later stage never
 repeats an earlier one.
 """
@@ -10,8 +12,10 @@ repeats an earlier one.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormlake.llm.byte_bpe import encode_documents
 from stormlake.llm.decontamination import drop_contaminated
@@ -21,20 +25,35 @@ from stormlake.llm.tables import stored
 from stormlake.llm.toxicity import drop_toxic
 
 
+#: Names each row; ascends with doc_id, so that of copies the smallest doc_id stays.
+ROW_KEY = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """docs with ROW_KEY. The keys hold once the rows are stored; until then they may differ between two uses."""
+    return docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).withColumn(ROW_KEY, F.monotonically_increasing_id())
+
+
+def by_row(drop: Callable[..., DataFrame], docs: DataFrame, *others: DataFrame) -> DataFrame:
+    """What drop leaves of docs when rows are told apart by ROW_KEY instead of doc_id."""
+    left = drop(docs.withColumnsRenamed({"doc_id": "given_doc_id", ROW_KEY: "doc_id"}), *others)
+    return left.withColumnsRenamed({"doc_id": ROW_KEY, "given_doc_id": "doc_id"})
+
+
 def toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_toxic(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return drop_toxic(with_row_keys(docs), spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_copies(docs)
+    return by_row(drop_copies, docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_near_copies(docs)
+    return by_row(drop_near_copies, docs)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return by_row(drop_contaminated, docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from stormlake.llm.tables import documents
+from stormlake.llm.tables import documents, texts
 from stormlake.llm.words import groups
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -202,9 +202,9 @@ def _ranks(spark: SparkSession, rank_file: str) -> Broadcast:
 
 
 def encode_documents(docs: DataFrame, rank_file: str, pattern: str = PATTERN) -> DataFrame:
-    """doc_id and its tokens as array<int>."""
+    """doc_id and its tokens as array<int>, of rows without a doc_id too."""
     ranks = _ranks(docs.sparkSession, rank_file)
-    return documents(docs).mapInArrow(lambda batches: _encode(batches, ranks, pattern), "doc_id long, tokens array<int>")
+    return texts(docs).mapInArrow(lambda batches: _encode(batches, ranks, pattern), "doc_id long, tokens array<int>")
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:

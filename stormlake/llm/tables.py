@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlake.session import checkpoint_root, run_folder
 
 
+def texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """doc_id, text and the columns in more of every row, a null text being empty."""
+    checkpoint_root(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *more)
+
+
 def documents(docs: DataFrame) -> DataFrame:
     """doc_id and text only, a null text being empty. Rows without a doc_id can't be named in a result and are left out."""
-    checkpoint_root(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
+    return texts(docs).where("doc_id IS NOT NULL")
 
 
 def partitions(df: DataFrame) -> int:

@@ -26,8 +26,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stormlake.llm.tables import documents, keep_rows
+from stormlake.llm.tables import documents, texts
 from stormlake.llm.words import ALPHANUMERIC, SPACES, WordRule, Words, beginnings, scan, words_of
 
 #: Labelled documents that a model is fitted on at most.
@@ -133,10 +134,9 @@ def _second_person() -> np.ndarray:
     return words_of(np.frombuffer(joined, dtype=np.uint8), np.array([0, len(joined)]), ALPHANUMERIC).hashes
 
 
-def features(docs: DataFrame, lexicon: Lexicon, keep: str = "") -> DataFrame:
-    """doc_id, the columns named in keep (`name type, ...`) and the features of each text."""
+def features(docs: DataFrame, lexicon: Lexicon, *kept: str) -> DataFrame:
+    """doc_id, the columns named in kept and the features of each text."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-    kept = [field.split()[0] for field in keep.split(",") if field.strip()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words in scan(batches, ALPHANUMERIC):
@@ -144,7 +144,7 @@ def features(docs: DataFrame, lexicon: Lexicon, keep: str = "") -> DataFrame:
             table = describe(words, np.concatenate(([0], np.cumsum(lengths))), shared.value)
             yield pa.record_batch([part[c] for c in ("doc_id", *kept)] + [pa.array(column) for column in table.T], names=["doc_id", *kept, *NAMES])
 
-    fields = ", ".join(["doc_id long", *([keep] if keep else []), *(f"{name} double" for name in NAMES)])
+    fields = T.StructType([*(docs.schema[c] for c in ("doc_id", *kept)), *(T.StructField(name, T.DoubleType()) for name in NAMES)])
     return docs.select("doc_id", *kept, "text").mapInArrow(run, fields)
 
 
@@ -200,7 +200,11 @@ def is_held_out(doc_id: str = "doc_id") -> F.Column:
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """doc_id, held_out, score and predicted of every document, learnt from labels (doc_id, toxic)."""
-    docs = documents(docs)
+    return _score(documents(docs), documents(docs), labels, training_rows)
+
+
+def _score(rows: DataFrame, docs: DataFrame, labels: DataFrame, training_rows: int, *kept: str) -> DataFrame:
+    """The scores of rows, with their columns named in kept, learnt from those of docs that have labels."""
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int").alias("fold")
     chosen = (
         labels.where(F.col("toxic").isin(0, 1) & ~is_held_out())
@@ -213,10 +217,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     kinds = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if min(kinds.get(0, 0), kinds.get(1, 0)) < 2:
         share = kinds.get(1, 0) / max(1, sum(kinds.values()))
-        scored = docs.select("doc_id", F.lit(share).alias("score"))
+        scored = rows.select("doc_id", *kept, F.lit(share).alias("score"))
     else:
         lexicon = learn_lexicon(labelled)
-        parts = [features(labelled.where(F.col("fold") == f), lexicon(f), "toxic int") for f in range(FOLDS)]
+        parts = [features(labelled.where(F.col("fold") == f), lexicon(f), "toxic") for f in range(FOLDS)]
         described = parts[0]
         for part in parts[1:]:
             described = described.unionByName(part)
@@ -226,13 +230,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
         trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.2, seed=7).fit(examples.where(~calibrates))
         raised = lambda df: trees.transform(df).withColumn("raw", vector_to_array("probability")[1])
         isotonic = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(raised(examples.where(calibrates)))
-        scored = isotonic.transform(raised(vectors.transform(features(docs, lexicon(None)))))
-    return scored.select("doc_id", is_held_out().alias("held_out"), F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score")).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+        scored = isotonic.transform(raised(vectors.transform(features(rows, lexicon(None), *kept))))
+    return scored.select("doc_id", *kept, is_held_out().alias("held_out"), F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score")).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents without those predicted to be toxic; all columns stay."""
-    return keep_rows(docs, score_toxicity(docs, labels).where("predicted = 0"))
+    """The rows without those predicted to be toxic; all columns stay.
+
+    Each row is judged by its own text, whatever its doc_id.
+    """
+    rows = texts(docs, F.struct(*docs.columns).alias("row"))
+    return _score(rows, documents(docs), labels, TRAINING_ROWS, "row").where("predicted = 0").select("row.*")
 
 
 def score_toxicity_at(spark: SparkSession, data_dir: str) -> DataFrame:

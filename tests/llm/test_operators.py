@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stormlake.llm import byte_bpe, decontamination, exact_dedup, near_dedup, passage_dedup, sharding, token_files, toxicity, url_filter, warc
 from stormlake.llm.components import components
 
@@ -178,6 +179,28 @@ def test_toxic_documents_are_found_on_held_out_rows(spark):
     assert got and sum(x.predicted == (x.doc_id % 5 == 0) for x in got) > 0.95 * len(got)
 
 
+def test_pipeline_judges_every_row(spark, scratch):
+    r = random.Random(3)
+    say = lambda *more: " ".join(r.choices(["house", "tree", "river", "cloud", "stone", "field", "light"], k=40) + list(more))
+    # Made-up documents; a made-up word stands for toxic language.
+    rows = [(i, say(*["wretchling"] * (i % 5 == 0))) for i in range(600)]
+    passage = say()
+    clean = [(7001, say()), (7001, say()), (None, say()), (None, say())]
+    bad = [(7001, say("wretchling")), (None, say("wretchling")), (None, clean[2][1]), (None, say() + " " + passage)]
+    for name, table, schema in (
+        ("documents", rows + clean + bad, "doc_id long, text string"),
+        ("labels", [(i, int(i % 5 == 0)) for i, _ in rows], "doc_id long, toxic int"),
+        ("benchmark", [(1, passage)], "item_id long, text string"),
+    ):
+        spark.createDataFrame(table, schema).write.parquet(f"{scratch}/{name}.parquet")
+    got = corpus_pipeline.run(spark, scratch)
+    assert got.columns == ["doc_id", "tokens"]
+    kept = {(i, bytes(b).decode()) for i, b in byte_bpe.decode_documents(got, RANKS).select("doc_id", "decoded").collect()}
+    assert set(clean) <= kept
+    assert not kept & set(bad) - set(clean)
+    assert got.where("doc_id IS NULL").count() == 2
+
+
 def test_short_benchmark_items_count(spark):
     # Made-up documents and a made-up question of two words.
     docs = spark.createDataFrame([(1, "a Short  answer indeed"), (2, "an answer, short"), (3, None)], "doc_id long, text string")
