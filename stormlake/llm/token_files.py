@@ -18,11 +18,14 @@ rows that repeat one are written each. An empty table gives no files.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,14 +34,15 @@ from tokenizers import Tokenizer
 
 from stormlake.llm.shared_files import new_file, open_file
 from stormlake.llm.tables import documents, partitions
-from stormlake.llm.words import groups
+from stormlake.llm.words import FOLDED, PLAIN, groups, hash_words, mix, spread, text_buffers, word_bounds
 from stormlake.session import run_folder
 
 END_ID = 2
 #: A block is closed when it holds this many ids; documents aren't cut.
 BLOCK_IDS = 2 << 20
-#: Words whose ids a worker keeps; beyond it, those not met since the last time are forgotten.
-KEPT_WORDS = 400_000
+#: Words whose ids a worker keeps; beyond it, only those of the texts at hand stay.
+KEPT_WORDS = 1_500_000
+#: Longer words are encoded anew each time.
 KEPT_LENGTH = 64
 #: Signs that always are tokens of their own after a letter or digit.
 TAIL = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -47,48 +51,88 @@ TAIL = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 LENGTHS = np.array([[(c >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for c in range(256)], dtype=np.uint8)
 
 
+def _table(signs: bytes) -> np.ndarray:
+    out = np.zeros(256, dtype=bool)
+    out[list(signs)] = True
+    return out
+
+
+_TAIL, _ALPHANUMERIC = _table(TAIL), _table((string.ascii_letters + string.digits).encode())
+
+
+def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words of some texts, closing signs being words of their own, and each text's first word."""
+    starts, ends = word_bounds(data, offsets, PLAIN)
+    # The last byte at or before each place that isn't a closing sign.
+    body = np.maximum.accumulate(np.where(_TAIL[data], np.int32(-1), np.arange(len(data), dtype=np.int32)))
+    cut = body[ends - 1] + 1
+    last, before = data[cut - 1], data[np.maximum(cut - 2, 0)]
+    # Letters or digits of ASCII, and the letters from À to ÿ.
+    signed = (cut > starts) & (cut < ends) & (_ALPHANUMERIC[last] | (before == 0xC3) & (last != 0x97) & (last != 0xB7))
+    place = np.arange(len(starts)) + np.cumsum(signed) - signed
+    begin, end = np.empty((2, len(starts) + int(signed.sum())), dtype=np.int64)
+    begin[place], end[place] = starts, np.where(signed, cut, ends)
+    begin[place[signed] + 1], end[place[signed] + 1] = cut[signed], ends[signed]
+    return begin, end, np.searchsorted(begin, offsets)
+
+
 class WordEncoder:
     """A tokenizer that drops white space, applied to each distinct word once.
 
-    No token spans white space, so the ids of a text are those of its words.
+    No token spans white space, so the ids of a text are those of its words. Words are told apart by 64-bit hashes.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.recent: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, dtype=np.uint32).tobytes() for e in found]
-
-    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of words; those that differ only in ASCII case or closing signs are encoded together."""
-        parts: dict[bytes, tuple[bytes, bytes]] = {}
-        for word in words:
-            core = word.rstrip(TAIL)
-            if not core or not core[-4:].decode("utf-8", "ignore")[-1:].isalnum():
-                core = word
-            parts[word] = (core.lower() if core.isascii() else core, word[len(core) :])
-        needed = list({p for pair in parts.values() for p in pair if p})
-        ids = dict(zip(needed, self._encode(needed), strict=True))
-        ids[b""] = b""
-        return {word: ids[core] + ids[tail] for word, (core, tail) in parts.items()}
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each text."""
-        cut = [text.split() for text in texts]
-        words = {word for text in cut for word in text}
-        if len(self.recent) > KEPT_WORDS:
-            self.recent, self.older = {}, self.recent
-        missing = words.difference(self.recent)
-        again = missing.intersection(self.older)
-        self.recent.update((word, self.older[word]) for word in again)
-        found = self._learn(missing - again)
-        self.recent.update((word, ids) for word, ids in found.items() if len(word) <= KEPT_LENGTH)
-        known = {word: found.get(word) or self.recent[word] for word in words} if any(len(word) > KEPT_LENGTH for word in found) else self.recent
-        return [np.frombuffer(b"".join(map(known.__getitem__, text)), dtype=np.uint32) for text in cut]
+        #: Hashes of known words, ascending, and where in `ids` those of each are.
+        self.words = np.zeros(0, dtype=np.uint64)
+        self.begin, self.length = np.zeros((2, 0), dtype=np.int64)
+        self.ids = np.zeros(0, dtype=np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add words by their hashes."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        length = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        begin = np.cumsum(length) - length + len(self.ids)
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(length.sum()))))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.words, hashes[order])
+        self.words, self.begin, self.length = (np.insert(old, at, new[order]) for old, new in ((self.words, hashes), (self.begin, begin), (self.length, length)))
+
+    def _keep(self, known: np.ndarray) -> None:
+        """Forget all words but those in `known`, which are places in `words`."""
+        length = self.length[known]
+        self.ids = self.ids[spread(self.begin[known], length)]
+        self.words, self.begin, self.length = self.words[known], np.cumsum(length) - length, length
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts data[offsets[i]:offsets[i + 1]], one after the other, and the number of each."""
+        data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+        begin, end, first = _units(data, offsets)
+        hashes = hash_words(data, begin, end, FOLDED.fold)
+        # Some capitals don't combine with an accent after them as the small letter does, so they count as they are.
+        accents = np.flatnonzero((data == 0xCC) | (data == 0xCD))
+        if len(accents):
+            accented = np.unique(np.searchsorted(begin, accents, side="right") - 1)
+            hashes[accented] = mix(hash_words(data, begin[accented], end[accented], PLAIN.fold), 1)
+        code, distinct = pd.factorize(hashes)
+        known = np.searchsorted(self.words, distinct)
+        new = np.flatnonzero(self.words[np.minimum(known, len(self.words) - 1)] != distinct) if len(self.words) else np.arange(len(distinct))
+        if len(new):
+            example = np.zeros(len(distinct), dtype=np.int64)
+            example[code[::-1]] = np.arange(len(code))[::-1]
+            text = data.tobytes()
+            self._learn(distinct[new], [text[a:b].decode() for a, b in zip(begin[example[new]].tolist(), end[example[new]].tolist(), strict=True)])
+            known = np.searchsorted(self.words, distinct)
+        length = self.length[known][code]
+        ids = self.ids[spread(self.begin[known][code], length)]
+        total = np.concatenate(([0], np.cumsum(length)))
+        long = np.unique(code[end - begin > KEPT_LENGTH])
+        if len(self.words) > KEPT_WORDS or len(long):
+            stays = np.delete(known, long) if len(self.words) > KEPT_WORDS else np.setdiff1d(np.arange(len(self.words)), known[long])
+            self._keep(np.sort(stays))
+        return ids, np.diff(total[first])
 
 
 @cache
@@ -136,24 +180,25 @@ def read_blocks(uri: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _write(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, folder: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = _encoder(tokenizer.value), np.array([end_id], dtype=np.uint32)
+    encoder = _encoder(tokenizer.value)
     parts = groups(batches, "text")
     part = next(parts, None)
     if part is None:
         return
     first, total = part["doc_id"][0].as_py(), 0
     with new_file(folder, ".ids") as (uri, out):
-        doc_ids, ids, held = [], [], 0
+        doc_ids, counts, ids, held = [], [], [], 0
         while part is not None:
-            encoded = encoder.encode([t.as_buffer().to_pybytes() for t in part["text"]])
+            encoded, count = encoder.encode(*text_buffers(part["text"]))
             doc_ids.append(part["doc_id"].to_numpy())
-            ids += [np.concatenate((x, end)) for x in encoded]
-            held += sum(len(x) + 1 for x in encoded)
+            counts.append(count + 1)
+            ids.append(np.insert(encoded, np.cumsum(count), end_id))
+            held += len(ids[-1])
             part = next(parts, None)
             if held >= BLOCK_IDS or part is None:
-                out.write(pack(np.concatenate(doc_ids), np.array([len(x) for x in ids]), np.concatenate(ids)))
+                out.write(pack(np.concatenate(doc_ids), np.concatenate(counts), np.concatenate(ids)))
                 total += held
-                doc_ids, ids, held = [], [], 0
+                doc_ids, counts, ids, held = [], [], [], 0
     yield pa.record_batch({"path": [uri], "first": pa.array([first], pa.int64()), "ids": pa.array([total], pa.int64())})
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormlake.llm.tables import documents, texts
+from stormlake.llm.tables import documents
 from stormlake.llm.words import ALPHANUMERIC, SPACES, WordRule, Words, beginnings, scan, words_of
 
 #: Labelled documents that a model is fitted on at most.
@@ -203,8 +203,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     return _score(documents(docs), documents(docs), labels, training_rows)
 
 
-def _score(rows: DataFrame, docs: DataFrame, labels: DataFrame, training_rows: int, *kept: str) -> DataFrame:
-    """The scores of rows, with their columns named in kept, learnt from those of docs that have labels."""
+def _score(rows: DataFrame, docs: DataFrame, labels: DataFrame, training_rows: int) -> DataFrame:
+    """The scores of rows, learnt from those of docs that have labels."""
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int").alias("fold")
     chosen = (
         labels.where(F.col("toxic").isin(0, 1) & ~is_held_out())
@@ -217,7 +217,7 @@ def _score(rows: DataFrame, docs: DataFrame, labels: DataFrame, training_rows: i
     kinds = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if min(kinds.get(0, 0), kinds.get(1, 0)) < 2:
         share = kinds.get(1, 0) / max(1, sum(kinds.values()))
-        scored = rows.select("doc_id", *kept, F.lit(share).alias("score"))
+        scored = rows.select("doc_id", F.lit(share).alias("score"))
     else:
         lexicon = learn_lexicon(labelled)
         parts = [features(labelled.where(F.col("fold") == f), lexicon(f), "toxic") for f in range(FOLDS)]
@@ -230,17 +230,17 @@ def _score(rows: DataFrame, docs: DataFrame, labels: DataFrame, training_rows: i
         trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.2, seed=7).fit(examples.where(~calibrates))
         raised = lambda df: trees.transform(df).withColumn("raw", vector_to_array("probability")[1])
         isotonic = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(raised(examples.where(calibrates)))
-        scored = isotonic.transform(raised(vectors.transform(features(rows, lexicon(None), *kept))))
-    return scored.select("doc_id", *kept, is_held_out().alias("held_out"), F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score")).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+        scored = isotonic.transform(raised(vectors.transform(features(rows, lexicon(None)))))
+    return scored.select("doc_id", is_held_out().alias("held_out"), F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score")).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """The rows without those predicted to be toxic; all columns stay.
 
-    Each row is judged by its own text, whatever its doc_id.
+    Rows that share a doc_id go together, and rows without one stay. labels are of the doc_ids in labelled, or in docs.
     """
-    rows = texts(docs, F.struct(*docs.columns).alias("row"))
-    return _score(rows, documents(docs), labels, TRAINING_ROWS, "row").where("predicted = 0").select("row.*")
+    scored = _score(documents(docs), documents(docs if labelled is None else labelled), labels, TRAINING_ROWS)
+    return docs.join(scored.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def score_toxicity_at(spark: SparkSession, data_dir: str) -> DataFrame:

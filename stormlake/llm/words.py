@@ -85,7 +85,7 @@ class Words:
         return self.data[self.starts[word] : self.ends[word]].tobytes()
 
 
-def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray) -> np.ndarray:
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray) -> np.ndarray:
     """64-bit hashes of the words; words are taken in segments so that temporary arrays stay small."""
     out = np.empty(len(starts), dtype=np.uint64)
     at = 0
@@ -102,10 +102,8 @@ def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np
     return out
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Words:
-    """Words of the texts data[offsets[i]:offsets[i + 1]]; a word never spans two texts."""
-    low, high = int(offsets[0]), int(offsets[-1])
-    data, offsets = data[low:high], offsets.astype(np.int64) - low
+def word_bounds(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts data[offsets[i]:offsets[i + 1]] start and end; a word never spans two texts."""
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = rule.word_bytes[data]
     begins = inside[1:-1] & ~inside[:-2]
@@ -114,8 +112,15 @@ def words_of(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Words:
     begins[cuts] = inside[1:-1][cuts]
     closes = inside[1:-1] & ~inside[2:]
     closes[cuts - 1] = inside[1:-1][cuts - 1]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-    return Words(_hash_words(data, starts, ends, rule.fold), starts, ends, np.searchsorted(starts, offsets), data)
+    return np.flatnonzero(begins), np.flatnonzero(closes) + 1
+
+
+def words_of(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Words:
+    """Words of the texts data[offsets[i]:offsets[i + 1]]."""
+    low, high = int(offsets[0]), int(offsets[-1])
+    data, offsets = data[low:high], offsets.astype(np.int64) - low
+    starts, ends = word_bounds(data, offsets, rule)
+    return Words(hash_words(data, starts, ends, rule.fold), starts, ends, np.searchsorted(starts, offsets), data)
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +158,11 @@ def scan(batches: Iterator[pa.RecordBatch], rule: WordRule, text: str = "text")
         yield part, words_of(*text_buffers(part.column(part.schema.get_field_index(text))), rule)
 
 
+def spread(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The positions begin, begin + 1, ... of each run, one run after the other."""
+    return np.arange(int(length.sum())) + np.repeat(begin - np.cumsum(length) + length, length)
+
+
 def runs(hashes: np.ndarray, n: int, seed: int = 0) -> np.ndarray:
     """Hash of every n consecutive words; runs at the end that cross into the next document are the caller's to leave out."""
     count = len(hashes) - n + 1
@@ -188,4 +198,4 @@ def run_owner(words: Words, n: int) -> np.ndarray:
 def beginnings(words: Words, rule: WordRule, lengths: tuple[int, ...]) -> Iterator[np.ndarray]:
     """Hashes of the first so many bytes of each word; a shorter word counts whole."""
     for n in lengths:
-        yield _hash_words(words.data, words.starts, np.minimum(words.ends, words.starts + n), rule.fold)
+        yield hash_words(words.data, words.starts, np.minimum(words.ends, words.starts + n), rule.fold)

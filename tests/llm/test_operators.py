@@ -187,12 +187,18 @@ def test_pipeline_judges_every_row(spark, scratch):
     passage = say()
     clean = [(7001, say()), (7001, say()), (None, say()), (None, say())]
     bad = [(7001, say("wretchling")), (None, say("wretchling")), (None, clean[2][1]), (None, say() + " " + passage)]
+    # Columns with names that the pipeline or its operators use inside.
+    named = ["row", "row_key", "given_doc_id", "key1", "score", "root"]
     for name, table, schema in (
-        ("documents", rows + clean + bad, "doc_id long, text string"),
+        ("documents", [(*row, *named) for row in rows + clean + bad], ", ".join(["doc_id long", "text string", *(f"{c} string" for c in named)])),
         ("labels", [(i, int(i % 5 == 0)) for i, _ in rows], "doc_id long, toxic int"),
         ("benchmark", [(1, passage)], "item_id long, text string"),
     ):
         spark.createDataFrame(table, schema).write.parquet(f"{scratch}/{name}.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, scratch)
+        assert left.columns == docs.columns and left.first()[2:] == tuple(named)
     got = corpus_pipeline.run(spark, scratch)
     assert got.columns == ["doc_id", "tokens"]
     kept = {(i, bytes(b).decode()) for i, b in byte_bpe.decode_documents(got, RANKS).select("doc_id", "decoded").collect()}
@@ -207,3 +213,28 @@ def test_short_benchmark_items_count(spark):
     benchmark = spark.createDataFrame([(1, "short answer")], "item_id long, text string")
     assert plain(decontamination.drop_contaminated(docs, benchmark), "doc_id") == [(2,), (3,)]
     assert plain(decontamination.contamination(docs, benchmark).where("NOT contaminated"), "doc_id") == [(2,), (3,)]
+
+
+def test_pipeline_of_empty_tables(spark, scratch):
+    for name, schema in (("documents", "doc_id long, text string, lang string"), ("labels", "doc_id long, toxic int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_large_groups_of_near_copies_make_few_candidates(spark):
+    r = random.Random(6)
+    originals = [[f"w{r.randrange(5000)}" for _ in range(300)] for _ in range(20)]
+
+    def pairs(copies):
+        rows = []
+        for text in originals:
+            for _ in range(copies):
+                changed = list(text)
+                changed[r.randrange(300)] = "other"
+                rows.append((len(rows), " ".join(changed)))
+        outline = near_dedup.outlines(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+        entries = outline.mapInArrow(lambda b: near_dedup._deal(b, 4), "block int, keys binary, docs binary, sizes binary")
+        return entries.repartition(4, "block").mapInArrow(lambda b: near_dedup._meet(b, 80), "a long, b long, total long, larger long, shared long").count()
+
+    # There are 20 * 100 * 99 / 2 pairs of near copies.
+    assert pairs(100) < 20 * 100
