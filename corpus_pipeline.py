@@ -2,11 +2,16 @@
 
 Each stage takes the documents that the one before it kept: toxic documents go,
 then exact copies, near copies and documents with benchmark passages, and what
-is left is encoded as byte-level BPE tokens. Every row is judged for itself, by
-a key of its own, so rows that share a doc_id or have none are neither lost nor
-let through. run() writes every stage as a
-Parquet table in the session's shared folder, so that a later stage never
-repeats an earlier one.
+is left is encoded as byte-level BPE tokens. Every row is judged for itself, so
+rows that share a doc_id or have none are neither lost nor let through. All
+stages but the last return the columns they were given.
+
+Null and empty texts are copies of each other, so one of them stays and becomes
+an empty list of tokens. Other columns may have any names. An empty table gives
+an empty result.
+
+run() writes every stage as a Parquet table in the session's shared folder, so
+that a later stage never repeats an earlier one.
 """
 
 from __future__ import annotations
@@ -25,23 +30,21 @@ from stormlake.llm.tables import stored
 from stormlake.llm.toxicity import drop_toxic
 
 
-#: Names each row; ascends with doc_id, so that of copies the smallest doc_id stays.
-ROW_KEY = "row_key"
-
-
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """docs with ROW_KEY. The keys hold once the rows are stored; until then they may differ between two uses."""
-    return docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).withColumn(ROW_KEY, F.monotonically_increasing_id())
-
+def by_row(drop: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """What drop leaves of docs when each row has a doc_id of its own.
 
-def by_row(drop: Callable[..., DataFrame], docs: DataFrame, *others: DataFrame) -> DataFrame:
-    """What drop leaves of docs when rows are told apart by ROW_KEY instead of doc_id."""
-    left = drop(docs.withColumnsRenamed({"doc_id": "given_doc_id", ROW_KEY: "doc_id"}), *others)
-    return left.withColumnsRenamed({"doc_id": ROW_KEY, "given_doc_id": "doc_id"})
+    Where some rows share a doc_id or have none, drop sees rows numbered anew, their other columns packed into one.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return drop(docs)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    left = drop(stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", others), "rows"))
+    return left.select(*("text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_toxic(with_row_keys(docs), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return by_row(lambda rows: drop_toxic(rows, labels, docs), docs)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,7 +56,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return by_row(drop_contaminated, docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return by_row(lambda rows: drop_contaminated(rows, benchmark), docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
