@@ -233,7 +233,7 @@ def test_large_groups_of_near_copies_make_few_candidates(spark):
                 changed[r.randrange(300)] = "other"
                 rows.append((len(rows), " ".join(changed)))
         outline = near_dedup.outlines(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
-        entries = outline.mapInArrow(lambda b: near_dedup._deal(b, 4), "block int, keys binary, docs binary, sizes binary")
+        entries = near_dedup.join_alike(outline).mapInArrow(lambda b: near_dedup._deal(b, 4), "block int, keys binary, docs binary, sizes binary")
         return entries.repartition(4, "block").mapInArrow(lambda b: near_dedup._meet(b, 80), "a long, b long, total long, larger long, shared long").count()
 
     # There are 20 * 100 * 99 / 2 pairs of near copies.
