@@ -173,6 +173,7 @@ def _encode(batches: Iterator[pa.RecordBatch], ranks: Broadcast, pattern: str) -
         ids = encode_texts(store, part["text"].to_pylist(), split)
         offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
         yield pa.record_batch({"doc_id": part["doc_id"], "tokens": pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), dtype=np.int32))})
+    store.older = {}  # the worker may go on with other work, which needs the memory
 
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:

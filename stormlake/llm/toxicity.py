@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormlake.llm.tables import documents
+from stormlake.llm.tables import documents, stored
 from stormlake.llm.words import ALPHANUMERIC, SPACES, WordRule, Words, beginnings, scan, words_of
 
 #: Labelled documents that a model is fitted on at most.
@@ -40,6 +41,8 @@ LENGTHS = (4, 5, 6, 8, 12)
 FOLDS = 4
 #: Documents of either kind whose beginnings count; fewer say nothing about a word.
 LEAST_DOCUMENTS = 3
+#: Text bytes described at a time; the features take many times as much memory.
+GROUP_BYTES = 1 << 20
 #: A probability from which a text is toxic.
 THRESHOLD = 0.3
 
@@ -139,9 +142,9 @@ def features(docs: DataFrame, lexicon: Lexicon, *kept: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words in scan(batches, ALPHANUMERIC):
-            lengths = part["text"].cast(pa.binary()).to_pandas().str.len().to_numpy(dtype=np.int64)
-            table = describe(words, np.concatenate(([0], np.cumsum(lengths))), shared.value)
+        for part, words in scan(batches, ALPHANUMERIC, size=GROUP_BYTES):
+            lengths = pc.binary_length(part["text"]).to_numpy()
+            table = describe(words, np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))), shared.value)
             yield pa.record_batch([part[c] for c in ("doc_id", *kept)] + [pa.array(column) for column in table.T], names=["doc_id", *kept, *NAMES])
 
     fields = T.StructType([*(docs.schema[c] for c in ("doc_id", *kept)), *(T.StructField(name, T.DoubleType()) for name in NAMES)])
@@ -240,7 +243,9 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None =
     Rows that share a doc_id go together, and rows without one stay. labels are of the doc_ids in labelled, or in docs.
     """
     scored = _score(documents(docs), documents(docs if labelled is None else labelled), labels, TRAINING_ROWS)
-    return docs.join(scored.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Stored, so that Spark knows how many there are before it chooses how to join.
+    toxic = stored(scored.where("predicted = 1").select("doc_id"), "toxic")
+    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 
 def score_toxicity_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,9 +152,9 @@ def groups(batches: Iterator[pa.RecordBatch], text: str, size: int = GROUP_BYTES
         yield pa.concat_batches(waiting)
 
 
-def scan(batches: Iterator[pa.RecordBatch], rule: WordRule, text: str = "text") -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """Each slice of the rows with the words of its texts."""
-    for part in groups(batches, text):
+def scan(batches: Iterator[pa.RecordBatch], rule: WordRule, text: str = "text", size: int = GROUP_BYTES) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Each slice of the rows, of about `size` bytes of text, with the words of its texts."""
+    for part in groups(batches, text, size):
         yield part, words_of(*text_buffers(part.column(part.schema.get_field_index(text))), rule)
 
 
