@@ -60,7 +60,92 @@ def netcdf_pixels(content: bytes, variable: str = "CMI") -> np.ndarray:
         return np.ma.filled(np.ma.asarray(data).astype(np.float64), np.nan)
 
 
-DECODERS = {"npz": npz_pixels, "netcdf": netcdf_pixels}
+#: Number types of the classic NetCDF format by their code; 2 is text.
+CLASSIC_TYPES = {1: ">i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8", 7: ">u1", 8: ">u2", 9: ">u4", 10: ">i8", 11: ">u8"}
+#: What begins the lists of a classic NetCDF header.
+DIMENSIONS, VARIABLES, ATTRIBUTES = 10, 11, 12
+
+
+class ClassicHeader:
+    """The header of a classic NetCDF file (versions 1, 2 and 5), read from front to back.
+
+    Raises ValueError where the bytes end early or make no sense."""
+
+    def __init__(self, content: bytes) -> None:
+        self.content, self.at = content, 4
+        if content[:3] != b"CDF" or content[3:4] not in (b"\x01", b"\x02", b"\x05"):
+            raise ValueError("not a classic NetCDF file")
+        version = content[3]
+        self.count_type, self.place_type = (">u8" if version == 5 else ">u4"), (">u4" if version == 1 else ">u8")
+        self.records = self.number(self.count_type)
+        self.dimensions = self.list_of(DIMENSIONS, lambda: (self.name(), self.number(self.count_type))[1])
+        self.list_of(ATTRIBUTES, self.attribute)
+        self.variables = dict(self.list_of(VARIABLES, self.variable))
+
+    def take(self, dtype: str, count: int) -> np.ndarray:
+        """The next ``count`` values; they are padded to four bytes."""
+        size = np.dtype(dtype).itemsize * count
+        if self.at + size > len(self.content):
+            raise ValueError("the header is cut off")
+        values = np.frombuffer(self.content, dtype, count, self.at)
+        self.at += -(-size // 4) * 4
+        return values
+
+    def number(self, dtype: str) -> int:
+        return int(self.take(dtype, 1)[0])
+
+    def name(self) -> str:
+        return self.take("u1", self.number(self.count_type)).tobytes().decode()
+
+    def list_of(self, kind: int, read) -> list:
+        found, count = self.number(">u4"), self.number(self.count_type)
+        if found != kind and (found or count):
+            raise ValueError("a list of another kind was expected")
+        return [read() for _ in range(count)]
+
+    def attribute(self) -> tuple[str, np.ndarray]:
+        name, kind = self.name(), self.number(">u4")
+        return name, self.take(CLASSIC_TYPES[kind], self.number(self.count_type))
+
+    def variable(self) -> tuple[str, tuple]:
+        name = self.name()
+        shape = [self.dimensions[i] for i in self.take(self.count_type, self.number(self.count_type))]
+        attributes = dict(self.list_of(ATTRIBUTES, self.attribute))
+        dtype = np.dtype(CLASSIC_TYPES[self.number(">u4")])
+        size, begin = self.number(self.count_type), self.number(self.place_type)
+        return name, (dtype, shape, attributes, size, begin)
+
+    def values(self, name: str) -> np.ndarray:
+        """A variable's stored numbers. Its first dimension may be the record dimension, which has length 0 in the header."""
+        dtype, shape, _, _, begin = self.variables[name]
+        strides = [dtype.itemsize * math.prod(shape[i + 1 :]) for i in range(len(shape))]
+        if shape and shape[0] == 0:
+            # The records of all such variables take turns.
+            sizes = [size for _, other, _, size, _ in self.variables.values() if other and other[0] == 0]
+            shape, strides[0] = [self.records, *shape[1:]], sum(sizes) if len(sizes) > 1 else strides[0]
+        return np.ndarray(shape, dtype, self.content, begin, strides)
+
+
+def classic_netcdf_pixels(content: bytes, variable: str = "CMI") -> np.ndarray:
+    """Decode a classic NetCDF file without a NetCDF library.
+
+    A number equal to ``_FillValue``, or NaN, is missing; others are multiplied
+    by ``scale_factor`` (1) and added to ``add_offset`` (0). Returns float64
+    with NaN for missing pixels."""
+    header = ClassicHeader(content)
+    if variable not in header.variables:
+        raise MissingVariable(variable)
+    raw, attributes = header.values(variable), header.variables[variable][2]
+    if raw.dtype.kind == "S":
+        raise TypeError("text has no pixels")
+    single = lambda name, default: float(attributes[name][0]) if name in attributes else default
+    values = raw.astype(np.float64) * single("scale_factor", 1.0) + single("add_offset", 0.0)
+    if "_FillValue" in attributes:
+        values[raw == attributes["_FillValue"][0]] = np.nan
+    return values
+
+
+DECODERS = {"npz": npz_pixels, "netcdf": netcdf_pixels, "classic": classic_netcdf_pixels}
 
 
 def decode(content, decoder: str, variable: str):

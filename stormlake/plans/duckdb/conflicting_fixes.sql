@@ -1,5 +1,5 @@
 -- Storm times on two or more lines of one file, over every file revision.
-WITH l AS (SELECT DISTINCT source_file, line_no, value FROM track_lines),
+WITH l AS ({{settled_lines}}),
 p AS (SELECT source_file, line_no, value, string_split(value, ',') AS f FROM l),
 h AS (SELECT source_file, line_no, trim(f[1], ' ') AS storm_id FROM p
       WHERE regexp_matches(trim(f[1], ' '), '^[A-Za-z]{2}[0-9]{6}$')),

@@ -1,7 +1,7 @@
 -- Fixes of every file on its own: valid observations attached to the nearest
 -- earlier header of their file, one row per (file, storm, time), lowest line wins.
 WITH l AS (
-  SELECT DISTINCT source_file, line_no, value FROM track_lines
+  {{settled_lines}}
 ), p AS (
   SELECT source_file, line_no, value, string_split(value, ',') AS f FROM l
 ), h AS (

@@ -1,5 +1,5 @@
 -- Storm blocks whose header count differs from the non-blank lines that follow it.
-WITH l AS (SELECT DISTINCT source_file, line_no, value FROM track_lines),
+WITH l AS ({{settled_lines}}),
 p AS (SELECT source_file, line_no, value, string_split(value, ',') AS f FROM l),
 h AS (SELECT source_file, line_no, trim(f[1], ' ') AS storm_id,
              TRY_CAST(NULLIF(regexp_extract(f[3], '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1), '') AS INTEGER) AS declared,

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlake.functions.text import basename
 from stormlake.operators.rasters import IMAGERY_FOLDER
+from stormlake.session import run_folder
 from stormlake.sources import lake, tables
+from stormlake.sources.landing import land_files
 
 DEFAULT_PREFIX = "CMIP-FD/2023/240/12/"
 DEFAULT_CAP = 10
@@ -116,6 +120,61 @@ def land_objects(
     return spark.read.schema(LANDED_COLUMNS).parquet(raw_zone).where(F.col("path").isin(list(keys)))
 
 
+def download_outcomes(downloads: DataFrame, latest: DataFrame) -> DataFrame:
+    """What the attempts to download each object came to, without their bytes.
+
+    An attempt is whole if it has as many bytes as the newest listing says.
+    Columns: object_key, filename, attempts, outcome ('landed', 'overwritten'
+    when another key holds the name, 'incomplete'), and fetched_at and
+    size_bytes of the newest whole attempt."""
+    tried = downloads.select("object_key", "fetched_at", F.octet_length("content").alias("_bytes"))
+    whole = F.when(F.col("_bytes") == F.col("size_bytes"), F.col("fetched_at"))
+    per_key = (
+        _objects(tried).join(latest.select("object_key", "size_bytes"), "object_key", "left")
+        .groupBy("object_key")
+        .agg(F.count(F.lit(1)).alias("attempts"), F.max(whole).alias("fetched_at"), F.max("size_bytes").alias("size_bytes"))
+        .withColumn("filename", basename("object_key"))
+    )
+    holders = per_key.where("fetched_at IS NOT NULL").groupBy("filename").agg(F.max("object_key").alias("_holder"))
+    outcome = (
+        F.when(F.col("fetched_at").isNull(), "incomplete")
+        .when(F.col("object_key") == F.col("_holder"), "landed")
+        .otherwise("overwritten")
+    )
+    return per_key.join(holders, "filename", "left").select(
+        "object_key", "filename", "attempts", outcome.alias("outcome"), "fetched_at", "size_bytes"
+    )
+
+
+def land_downloads(downloads: DataFrame, latest: DataFrame, raw_zone: str, folder: str = IMAGERY_FOLDER) -> DataFrame:
+    """Write the newest whole bytes of every downloaded object to
+    ``raw_zone``/``folder`` under its base name, and report each object.
+
+    Broken downloads never get there. The work is keyed by object, so
+    running it again, or a task twice, leaves the same files."""
+    spark = downloads.sparkSession
+    report = run_folder(spark, "landed")
+    outcomes = download_outcomes(downloads, latest)
+    chosen = outcomes.where("outcome = 'landed'").select("object_key", "filename", "fetched_at", F.col("size_bytes").alias("_size"))
+    files = (
+        downloads.withColumn("_size", F.octet_length("content").cast("long"))
+        .join(chosen.withColumn("_size", F.col("_size").cast("long")), ["object_key", "fetched_at", "_size"])
+        .dropDuplicates(["object_key"])
+    )
+    # The rows of the landing are written once; reading them doesn't land anything again.
+    land_files(files, posixpath.join(raw_zone, folder)).write.parquet(report)
+    landed = spark.read.schema("filename string, landed_bytes long, sha256 string").parquet(report)
+    is_landed = F.col("outcome") == "landed"
+    return outcomes.join(landed, "filename", "left").select(
+        "object_key",
+        "filename",
+        "attempts",
+        "outcome",
+        F.when(is_landed, F.col("landed_bytes")).alias("landed_bytes"),
+        F.when(is_landed, F.col("sha256")).alias("sha256"),
+    )
+
+
 # ---- entry points over a raw-zone folder -------------------------------------------
 
 
@@ -140,4 +199,14 @@ def landed_size_check_at(spark, data_dir):
 
 
 def imagery_landing_at(spark, data_dir):
-    return select_objects(_latest(spark, data_dir))
+    """The selection; those of its objects that were downloaded whole are landed in a folder of this run."""
+    latest = _latest(spark, data_dir)
+    selected = select_objects(latest).checkpoint()  # at most the selection cap
+    downloads = tables.read_table(spark, data_dir, "object_downloads").join(F.broadcast(selected.select("object_key")), "object_key", "left_semi")
+    land_downloads(downloads, latest, run_folder(spark, "landing"))
+    return selected
+
+
+def imagery_landing_bytes_at(spark, data_dir):
+    downloads = tables.read_table(spark, data_dir, "object_downloads")
+    return land_downloads(downloads, _latest(spark, data_dir), run_folder(spark, "landing"))

@@ -110,11 +110,11 @@ def storm_name_index(summary: DataFrame) -> DataFrame:
 
 
 def header_count_check_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return header_count_check(tables.track_lines(spark, data_dir, "source_file", "line_no", "value"))
+    return header_count_check(tables.settled_track_lines(spark, data_dir))
 
 
 def conflicting_fixes_at(spark, data_dir):
-    return conflicting_fixes(tables.track_lines(spark, data_dir, "source_file", "line_no", "value"))
+    return conflicting_fixes(tables.settled_track_lines(spark, data_dir))
 
 
 def late_line_report_at(spark, data_dir):
@@ -122,5 +122,5 @@ def late_line_report_at(spark, data_dir):
 
 
 def storm_name_index_at(spark, data_dir):
-    lines = tables.track_lines(spark, data_dir, "source_file", "line_no", "value")
+    lines = tables.settled_track_lines(spark, data_dir)
     return storm_name_index(storm_summary(ST.storm_observations(lines)))

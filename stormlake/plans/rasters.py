@@ -18,7 +18,9 @@ from stormlake.functions.tracks import utc_hour_start
 from stormlake.operators import rasters as R
 from stormlake.operators.joins import join_per_key
 from stormlake.operators.sequence import time_bucket, with_previous
+from stormlake.plans import objects
 from stormlake.sources import lake, tables
+from stormlake.sources.rasters import scan_raster_files
 
 FEATURE_TABLE_NAME = "raster_features"
 BRIGHTNESS_TEMPERATURE = "brightness_temperature"
@@ -49,6 +51,14 @@ def build_feature_table(files: DataFrame, output_path: str, decoder: str = "npz"
     return lake.read_feature_table(spark, output_path)
 
 
+def landed_netcdf_features(spark: SparkSession, raw_zone: str, output_path: str) -> DataFrame:
+    """``decode_results`` of the classic NetCDF files landed in ``raw_zone``; readable ones are stored as the feature table."""
+    SS.checkpoint_root(spark)
+    results = decode_results(scan_raster_files(spark, raw_zone), decoder="classic").checkpoint()
+    lake.write_feature_table(results.where(F.col("error").isNull()), output_path)
+    return results
+
+
 def error_summary(files: DataFrame, decoder: str = "npz") -> DataFrame:
     """File count and bytes per decode outcome: ok, all_missing, unreadable,
     no_cmi."""
@@ -255,6 +265,15 @@ def raster_features_at(spark, data_dir):
     return build_feature_table(_files(spark, data_dir), out)
 
 
+def netcdf_features_at(spark, data_dir):
+    """Land the downloaded files of a folder's table ``object_downloads`` and reduce the NetCDF files among them."""
+    raw_zone = SS.run_folder(spark, "landing")
+    objects.land_downloads(
+        tables.read_table(spark, data_dir, "object_downloads"), objects.latest_listing(tables.object_listing(spark, data_dir)), raw_zone
+    )
+    return landed_netcdf_features(spark, raw_zone, posixpath.join(SS.run_folder(spark, "lake"), FEATURE_TABLE_NAME))
+
+
 def raster_decode_results_at(spark, data_dir):
     return decode_results(_files(spark, data_dir))
 

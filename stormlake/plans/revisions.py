@@ -112,7 +112,7 @@ def read_fix_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def _lines(spark, data_dir):
-    return tables.track_lines(spark, data_dir, "source_file", "line_no", "value")
+    return tables.settled_track_lines(spark, data_dir)
 
 
 def revision_diff_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def _scenes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fixes(spark, data_dir):
-    return ST.storm_observations(tables.track_lines(spark, data_dir, "source_file", "line_no", "value"))
+    return ST.storm_observations(tables.settled_track_lines(spark, data_dir))
 
 
 def scene_storm_match_at(spark, data_dir):

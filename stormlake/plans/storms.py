@@ -20,6 +20,7 @@ from stormlake.functions import tracks as TF
 from stormlake.operators import storms as ST
 from stormlake.operators.sequence import time_bucket
 from stormlake.sources import tables
+from stormlake.sources.tracks import read_ordered_track_text
 
 
 def storm_summary(fixes: DataFrame) -> DataFrame:
@@ -329,11 +330,20 @@ def season_category_rollup(summary: DataFrame) -> DataFrame:
     return r.select("basin", "season", "peak_category", level.cast("int").alias("level"), "storm_count")
 
 
+def fixes_from_files(spark: SparkSession, text_folder: str, table_path: str) -> DataFrame:
+    """Storm fixes of the best-track text files in ``text_folder``, stored at ``table_path`` by basin and season.
+
+    Files are split over tasks and read once; how they are split, or in which
+    order they are read, makes no difference."""
+    write_fix_table(ST.storm_observations(read_ordered_track_text(spark, text_folder)), table_path)
+    return read_fix_table(spark, table_path).select(*ST.FIX_COLUMNS)
+
+
 # ---- entry points over a raw-zone folder -------------------------------------------
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.track_lines(spark, data_dir, "source_file", "line_no", "value")
+    return tables.settled_track_lines(spark, data_dir)
 
 
 def load_fixes(spark: SparkSession, data_dir: str, with_radii: bool = False) -> DataFrame:

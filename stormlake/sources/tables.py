@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stormlake.session import table_path
+from stormlake.sources.tracks import settle_lines
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -21,6 +22,11 @@ def track_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "track_lines", *columns)
 
 
+def settled_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``track_lines`` with one value for each line: source_file, line_no, value."""
+    return settle_lines(track_lines(spark, data_dir, "source_file", "line_no", "landed_at", "value"))
+
+
 def raster_files(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Landed imagery files: path, modification_time, length, content."""
     return read_table(spark, data_dir, "raster_files", *columns)

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormlake.session import run_folder
+
 
 def read_track_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files under ``path``: ``value`` plus
@@ -21,6 +23,26 @@ def read_track_text(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.substring_index(F.col("_metadata.file_path"), "/", -1).alias("source_file"), "value")
 
 
+def settle_lines(lines: DataFrame) -> DataFrame:
+    """source_file, line_no and value of the delivered lines, each (source_file, line_no) having one value.
+
+    Of several values the one that landed first counts, of those the least.
+    Such lines are few: they are found by hashes and only they are compared,
+    so the other lines' text is never shuffled. Equal deliveries stay."""
+    spark, line = lines.sparkSession, ["source_file", "line_no"]
+    mark = F.xxhash64("value")
+    path = run_folder(spark, "disputed-lines")
+    lines.groupBy(*line).agg(F.min(mark).alias("low"), F.max(mark).alias("high")).where("low <> high").select(*line).write.parquet(path)
+    # Read back, so that Spark knows their size and can broadcast them.
+    disputed = spark.read.schema(lines.select(*line).schema).parquet(path)
+    plain = lines.select(*line, "value")
+    if disputed.isEmpty():
+        return plain
+    first = F.min(F.struct("landed_at", "value"))["value"].alias("value")
+    settled = lines.join(disputed, line, "left_semi").groupBy(*line).agg(first)
+    return plain.join(disputed, line, "left_anti").unionByName(settled)
+
+
 def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace path and start (of the file block a line was read from) by line_no.
 

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import duckdb
 import pandas as pd
 
-TABLES = ["track_lines", "raster_files", "object_listing", "status_codes", "band_catalog"]
+TABLES = ["track_lines", "raster_files", "object_listing", "object_downloads", "status_codes", "band_catalog"]
 
 
 def data_dir(sf: str) -> str:
