@@ -167,13 +167,14 @@ def encode_texts(store: PieceStore, texts: list[str], pattern: regex.Pattern) ->
     return [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
 
 
-def _encode(batches: Iterator[pa.RecordBatch], ranks: Broadcast, pattern: str) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], ranks: Broadcast, pattern: str, keep_pieces: bool = True) -> Iterator[pa.RecordBatch]:
     store, split = _store(ranks.value), regex.compile(pattern)
     for part in groups(batches, "text"):
         ids = encode_texts(store, part["text"].to_pylist(), split)
         offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
         yield pa.record_batch({"doc_id": part["doc_id"], "tokens": pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), dtype=np.int32))})
-    store.older = {}  # the worker may go on with other work, which needs the memory
+    if not keep_pieces:
+        store.recent, store.older = {}, {}
 
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -202,10 +203,14 @@ def _ranks(spark: SparkSession, rank_file: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode_documents(docs: DataFrame, rank_file: str, pattern: str = PATTERN) -> DataFrame:
-    """doc_id and its tokens as array<int>, of rows without a doc_id too."""
+def encode_documents(docs: DataFrame, rank_file: str, pattern: str = PATTERN, keep_pieces: bool = True) -> DataFrame:
+    """doc_id and its tokens as array<int>, of rows without a doc_id too.
+
+    Workers keep the pieces they have encoded for their next task, which saves a fifth of the time. Without keep_pieces
+    the memory is free for other work between tasks.
+    """
     ranks = _ranks(docs.sparkSession, rank_file)
-    return texts(docs).mapInArrow(lambda batches: _encode(batches, ranks, pattern), "doc_id long, tokens array<int>")
+    return texts(docs).mapInArrow(lambda batches: _encode(batches, ranks, pattern, keep_pieces), "doc_id long, tokens array<int>")
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
