@@ -62,7 +62,7 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id and tokens, by the multilingual ranks in TOKENIZER_DIR."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), keep_pieces=False)
 
 
 STAGES = [
