@@ -27,6 +27,8 @@ from stormlake.session import checkpoint_root
 LINE_SEGMENT = 1 << 16
 TIME_SEGMENT = 7 * 24 * 3600
 
+# Largest extents of winds, and those of two speeds by quadrant.
+RADII = ["r34", "r50", "r64", "quadrants34", "quadrants64"]
 FIX_COLUMNS = [f.name for f in S.STORM_FIXES.fields]
 
 
@@ -36,6 +38,12 @@ def _radius_max(f: Column, idx: tuple[int, ...]) -> Column:
     return F.greatest(*vals)
 
 
+def _quadrants(f: Column, idx: tuple[int, ...]) -> Column:
+    """The radii of one wind speed by quadrant (NE, SE, SW, NW); NULL where missing."""
+    vals = [lenient_int(F.get(f, i)) for i in idx]
+    return F.array(*(F.when(v >= 0, v) for v in vals))
+
+
 def classify_lines(lines: DataFrame, with_radii: bool = False) -> DataFrame:
     """Typed view of every header line and every valid fix line.
 
@@ -77,6 +85,7 @@ def classify_lines(lines: DataFrame, with_radii: bool = False) -> DataFrame:
         lenient_int(F.get(g, S.FIELD_PRESSURE)).alias("_pressure"),
         *(
             [_radius_max(g, S.RADII_FIELDS[k]).alias(f"r{k}") for k in (34, 50, 64)]
+            + [_quadrants(g, S.RADII_FIELDS[k]).alias(f"quadrants{k}") for k in (34, 64)]
             if with_radii
             else []
         ),
@@ -110,7 +119,7 @@ def file_fixes(lines: DataFrame, with_radii: bool = False) -> DataFrame:
     checkpoint_root(lines.sparkSession)
     blocks = attach_headers(classify_lines(lines, with_radii=with_radii).checkpoint())
     fixes = blocks.where(F.col("header").isNull() & F.col("block").isNotNull())
-    radii = [F.col(f"r{k}") for k in (34, 50, 64)] if with_radii else []
+    radii = [F.col(c) for c in RADII] if with_radii else []
     out = fixes.select(
         F.col("block.storm_id").alias("storm_id"),
         F.col("block.storm_name").alias("storm_name"),
@@ -164,7 +173,7 @@ def storm_observations(lines: DataFrame, with_radii: bool = False) -> DataFrame:
     kept, so they are checkpointed once (compact typed rows, written to the
     shared checkpoint folder) instead of re-reading and re-parsing the raw
     text for each use."""
-    extra = ["r34", "r50", "r64"] if with_radii else []
+    extra = RADII if with_radii else []
     checkpoint_root(lines.sparkSession)
     fixes = file_fixes(lines, with_radii).checkpoint(eager=True)
     return one_fix_per_time(newest_revision_only(fixes), extra)
