@@ -17,7 +17,7 @@ import posixpath
 
 from pyspark.sql import SparkSession
 
-from stormlake.plans import incremental, lake, models, objects, quality, rasters, revisions, scenes, steps, storms, tracks
+from stormlake.plans import hazards, incremental, lake, models, objects, quality, rasters, revisions, scenes, steps, storms, tracks
 from stormlake.session import RECOMMENDED_CONF
 from stormlake.sources import tables
 from stormlake.streaming import rasters as stream_rasters
@@ -25,7 +25,7 @@ from stormlake.streaming import tracks as stream_tracks
 
 MODULES = [
     tracks, storms, quality, rasters, objects, scenes, revisions, incremental, lake, models, steps,
-    stream_tracks, stream_rasters,
+    hazards, stream_tracks, stream_rasters,
 ]
 
 
