@@ -37,15 +37,17 @@ def initial_centers(points: DataFrame, k: int, key: str = "id", x: str = "x", y:
 
 
 def lloyd(
-    points: DataFrame, k: int, key: str = "id", x: str = "x", y: str = "y", max_rounds: int = 100
+    points: DataFrame, k: int, key: str = "id", x: str = "x", y: str = "y", max_rounds: int = 100,
+    start: list[tuple[float, float]] | None = None,
 ) -> tuple[DataFrame, list[tuple[float, float]], int]:
-    """Run k-means until no assignment changes or ``max_rounds`` rounds.
+    """Run k-means until no assignment changes or ``max_rounds`` rounds, from
+    the centers ``start`` or else from ``initial_centers``.
 
     Returns the points with ``cluster``, the final centers and the number of
     rounds. A center that loses all its points stays where it is."""
     checkpoint_root(points.sparkSession)
     pts = points.select(key, x, y).coalesce(parallelism(points.sparkSession)).checkpoint(eager=True)
-    centers = initial_centers(pts, k, key, x, y)
+    centers = start or initial_centers(pts, k, key, x, y)
     prev_centers = None
     rounds = 0
     while centers and rounds < max_rounds:

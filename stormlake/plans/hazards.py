@@ -1,7 +1,8 @@
-"""Where storm winds have blown, and which earlier storms moved like a given one."""
+"""Where storm winds have blown, which earlier storms moved like a given one, and which storms met."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from stormlake.functions import geo
 from stormlake.functions import tracks as TF
 from stormlake.operators.storms import with_previous_fix
 from stormlake.plans.storms import load_fixes
-from stormlake.session import parallelism
+from stormlake.session import checkpoint_root, parallelism
 
 KM_PER_NAUTICAL_MILE = 1.852
 # Ages in hours at which storms are compared, and how many they must share.
@@ -124,9 +125,43 @@ def storm_analogs(fixes: DataFrame) -> DataFrame:
     return found.withColumn("rank", place).where(F.col("rank") <= ANALOGS).select("storm_id", "rank", "analog_id", "shared_ages", "separation_km")
 
 
+def storm_encounters(fixes: DataFrame, limit_km: float = 1400.0) -> DataFrame:
+    """Pairs of storms of one basin that were at most ``limit_km`` apart at some time.
+
+    Fixes of one time meet only in cubes of space that are as wide as twice
+    the limit, so storms far apart are never paired, and neither the date line
+    nor the poles are special. Distances within a metre of the least one count
+    as equal; the earliest of them is the closest time."""
+    checkpoint_root(fixes.sparkSession)
+    reach = 2 * math.sin(min(limit_km / geo.EARTH_RADIUS_KM, math.pi) / 2) * 1.000001 + 1e-9
+    lat, lon = F.radians("lat_deg"), F.radians("lon_deg")
+    place = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    cube = lambda c: F.floor(c / F.lit(2 * reach))
+    located = fixes.where("lat_deg BETWEEN -90 AND 90 AND lon_deg IS NOT NULL").select(
+        F.substring("storm_id", 1, 2).alias("basin"), "obs_time", F.struct("storm_id", "lat_deg", "lon_deg").alias("fix"), *(c.alias(n) for n, c in place.items())
+    )
+    home = located.select("basin", "obs_time", F.col("fix").alias("a"), *(cube(F.col(n)).alias(n) for n in place))
+    around = located.withColumnRenamed("fix", "b")
+    for n in place:
+        around = around.withColumn(n, F.explode(F.sequence(cube(F.col(n) - reach), cube(F.col(n) + reach))))
+    pairs = home.join(around, ["basin", "obs_time", *place]).where("a.storm_id < b.storm_id")
+    apart = geo.great_circle_km("a.lat_deg", "a.lon_deg", "b.lat_deg", "b.lon_deg")
+    pair = ["storm_a", "storm_b"]
+    met = pairs.select(F.col("a.storm_id").alias("storm_a"), F.col("b.storm_id").alias("storm_b"), "obs_time", apart.alias("km")).where(F.col("km") <= limit_km).checkpoint()
+    totals = met.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("meetings"), F.min("obs_time").alias("first_time"), F.max("obs_time").alias("last_time"), F.min("km").alias("closest_km")
+    )
+    closest = met.join(totals.select(*pair, "closest_km"), pair).where("km <= closest_km + 0.001").groupBy(*pair).agg(F.min("obs_time").alias("closest_time"))
+    return totals.join(closest, pair)
+
+
 def wind_exposure_grid_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return wind_exposure_grid(load_fixes(spark, data_dir, with_radii=True))
 
 
 def storm_analogs_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return storm_analogs(load_fixes(spark, data_dir))
+
+
+def storm_encounters_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storm_encounters(load_fixes(spark, data_dir))

@@ -7,8 +7,9 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from compare import data_dir
-from stormlake.plans.hazards import storm_analogs, wind_exposure_grid
+from compare import assert_same, data_dir
+from stormlake.plans.duckdb import statement
+from stormlake.plans.hazards import storm_analogs, storm_encounters, storm_encounters_at, wind_exposure_grid
 from stormlake.plans.storms import storm_observations_at
 
 START = datetime(2020, 8, 1, tzinfo=timezone.utc)
@@ -75,3 +76,23 @@ def test_analogs(spark, monkeypatch, at_once):
     assert got.keys() == expected.keys() and len(got) > 50
     assert [(k, got[k], expected[k]) for k in got if got[k][1:] != pytest.approx(expected[k][1:])] == []
     assert sum(got[k][0] != expected[k][0] for k in got) == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_encounters(spark, folder):
+    assert_same(storm_encounters_at(spark, data_dir(folder)), statement("storm_encounters"), data_dir(folder))
+
+
+def test_encounters_across_the_date_line_and_the_pole(spark):
+    # Made-up storms that stand still: those of a pair are near each other only on a sphere.
+    places = {"WP012020": (10.0, 179.5), "WP022020": (10.0, -179.5), "WP032020": (89.0, 0.0), "WP042020": (88.0, 180.0), "EP012020": (10.0, 180.0), "WP052020": (-10.0, 170.0)}
+    rows = [(s, START + timedelta(hours=6 * i), *p) for s, p in places.items() for i in range(3)]
+    fixes = spark.createDataFrame(rows, "storm_id string, obs_time timestamp, lat_deg double, lon_deg double")
+    for limit in (400.0, 3000.0, 30000.0):
+        ids = sorted(places)
+        expected = {(a, b): distance(*places[a], *places[b]) for a in ids for b in ids if a < b and a[:2] == b[:2]}
+        expected = {pair: km for pair, km in expected.items() if km <= limit}
+        got = {(r.storm_a, r.storm_b): r for r in storm_encounters(fixes, limit).collect()}
+        assert got.keys() == expected.keys() and len(got) >= 2
+        for pair, r in got.items():
+            assert r.closest_km == pytest.approx(expected[pair]) and r.meetings == 3 and r.closest_time == r.first_time
