@@ -26,8 +26,10 @@ def window_join(
     right_ts: str,
     before_seconds: int,
     after_seconds: int,
+    on: list[str] | None = None,
 ) -> DataFrame:
-    """Pairs with ``left_ts - before <= right_ts <= left_ts + after``.
+    """Pairs with ``left_ts - before <= right_ts <= left_ts + after`` and
+    equal values in the columns ``on``.
 
     The right side is repeated into the left buckets its window reaches:
     two, as a bucket is as wide as the window."""
@@ -38,4 +40,4 @@ def window_join(
     rb = right.withColumn("_bucket", F.explode(F.sequence(first, last)))
     lt, rt = F.unix_micros(F.col(left_ts)), F.unix_micros(F.col(right_ts))
     cond = (rt >= lt - F.lit(before_seconds * 1_000_000)) & (rt <= lt + F.lit(after_seconds * 1_000_000))
-    return lb.join(rb, "_bucket").where(cond).drop("_bucket")
+    return lb.join(rb, ["_bucket", *(on or [])]).where(cond).drop("_bucket")

@@ -42,3 +42,8 @@ def status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "band_catalog")
+
+
+def storm_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infrared scenes cut out around storms: scene_id, storm_id, scan_time, pixels."""
+    return read_table(spark, data_dir, "storm_scenes")

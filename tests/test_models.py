@@ -6,13 +6,16 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from compare import data_dir
 from stormlake import schemas as S
 from stormlake.operators import kmeans
+from stormlake.operators.storm_scenes import RINGS, fix_scenes
 from stormlake.plans import models as M
+from stormlake.sources import tables
 
 
 def _lloyd_numpy(ids, pts, k, rounds=100):
@@ -96,22 +99,60 @@ def test_features_never_look_ahead(spark):
         assert feats == {c: after[t][c] for c in M.NUMERIC_FEATURES}
 
 
-def test_scene_intensity_not_worse_than_mean(spark):
-    from stormlake.plans import scenes as PS
-    from stormlake.sources import tables
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def seen(spark, request):
+    fixes = M._fixes(spark, data_dir(request.param))
+    return fixes, fix_scenes(tables.storm_scenes(spark, data_dir(request.param)), fixes).checkpoint()
 
-    folder = data_dir("sf0.1")
-    sf = PS.storm_scene_features(PS._scenes(spark, folder), M._fixes(spark, folder), tables.band_catalog(spark, folder))
-    sf = sf.checkpoint()
-    est = M.scene_intensity(sf).toPandas()
-    assert len(est) == sf.count()
+
+def test_scene_intensity_beats_the_mean(seen):
+    est = M.scene_intensity(seen[1]).toPandas()
+    assert len(est) == seen[1].count()
     # Baseline: each fold's fixes estimated by the mean wind of the other folds.
     base = []
     for k, grp in est.groupby("fold"):
         others = est[est.fold != k].max_wind_knots.mean()
         base.extend((grp.max_wind_knots - others).abs())
     mae = (est.estimated_wind - est.max_wind_knots).abs().mean()
-    assert mae <= 1.05 * np.mean(base)
+    assert mae <= 0.6 * np.mean(base)
+
+
+def test_scenes_improve_the_forecast(seen, scratch):
+    out = M.scene_forecast_skill(*seen, scratch).toPandas()
+    error = {c: (out[c] - out.actual_24h).abs().mean() for c in ("wind_now", "track_forecast", "scene_forecast")}
+    assert len(out) >= 100 and out.obs_time.dt.year.min() >= 2020
+    assert error["scene_forecast"] <= 0.95 * error["track_forecast"]
+    assert error["scene_forecast"] <= 0.9 * error["wind_now"]
+    assert all(M.load_model(f"{scratch}/{name}").stages for name in ("track_forecast", "scene_forecast"))
+
+
+def test_later_scenes_do_not_change_a_feature(spark):
+    # Made-up scenes of one storm: missing pixels, an off-centre storm, none valid, and one after the allowed time.
+    start = datetime(2021, 8, 1)
+    y, x = np.mgrid[:16, :16]
+    storm = lambda cy, cx: (290 - 80 * np.exp(-np.hypot(y - cy, x - cx) / 3)).ravel().tolist()
+    holed = [None if i % 7 == 0 else p for i, p in enumerate(storm(7.5, 7.5))]
+    fixes = spark.createDataFrame([("AL012021", start + timedelta(hours=6 * i), 50) for i in range(4)], "storm_id string, obs_time timestamp, max_wind_knots int")
+
+    def rings(*late):
+        rows = [(0, 10, storm(7.5, 7.5)), (6, -20, storm(9.0, 6.0)), (12, 0, holed), (18, 5, [None] * 256), (18, 6, [250.0]), *late]
+        given = [(i, "AL012021", start + timedelta(hours=h, minutes=m), p) for i, (h, m, p) in enumerate(rows)]
+        return {r.obs_time: r for r in fix_scenes(spark.createDataFrame(given, "scene_id long, storm_id string, scan_time timestamp, pixels array<float>"), fixes).collect()}
+
+    got = rings()
+    assert list(sorted(got)) == [start + timedelta(hours=h) for h in (0, 6, 12)]
+    assert got == rings((12, 31, storm(7.5, 7.5)), (0, 90, [200.0] * 256))
+    for r in got.values():
+        temperatures = [r[c] for c in RINGS]
+        assert temperatures == sorted(temperatures) and temperatures == pytest.approx([got[start][c] for c in RINGS], abs=6)
+
+
+def test_no_scenes_and_no_earlier_seasons(spark):
+    fixes = M._fixes(spark, data_dir("sf0.001"))
+    features = fix_scenes(tables.storm_scenes(spark, data_dir("sf0.001")), fixes)
+    assert M.scene_intensity(features.limit(0)).count() == M.scene_forecast_skill(fixes, features.limit(0)).count() == 0
+    late = M.scene_forecast_skill(fixes, features.where("obs_time >= '2021-01-01'")).collect()
+    assert all(r.track_forecast is None and r.scene_forecast is None for r in late)
 
 
 def _track(storm, points):
