@@ -50,12 +50,19 @@ def classify_lines(lines: DataFrame, with_radii: bool = False) -> DataFrame:
     Output: source_file, line_no, header (struct of header_line_no, storm_id,
     storm_name, declared; NULL on fix lines) and the fix fields (NULL on
     header lines)."""
+    return type_lines(lines, with_radii).where("usable").drop("usable")
+
+
+def type_lines(lines: DataFrame, with_radii: bool = False, carried: tuple[str, ...] = ()) -> DataFrame:
+    """The fields of every line as in ``classify_lines``, whether it is
+    ``usable`` as a header or fix, and the columns ``carried`` along."""
     pieces = max(S.RADII_FIELDS[64]) + 2 if with_radii else S.FIELD_PRESSURE + 2
     f = split_fields("value", pieces)
     parsed = lines.select(
         "source_file",
         "line_no",
-        F.col("value"),
+        "value",
+        *(c for c in carried if c != "value"),
         f.alias("_f"),
     )
     g = F.col("_f")
@@ -89,9 +96,10 @@ def classify_lines(lines: DataFrame, with_radii: bool = False) -> DataFrame:
             if with_radii
             else []
         ),
+        *carried,
     )
-    keep = F.col("header").isNotNull() | (F.col("_record") & valid_observation())
-    return typed.where(keep).drop("_record")
+    usable = F.col("header").isNotNull() | (F.col("_record") & valid_observation())
+    return typed.withColumn("usable", F.coalesce(usable, F.lit(False))).drop("_record")
 
 
 def attach_headers(classified: DataFrame, segment_lines: int | None = None) -> DataFrame:
@@ -117,7 +125,12 @@ def file_fixes(lines: DataFrame, with_radii: bool = False) -> DataFrame:
     Finding a line's header uses the typed lines twice, so they are
     checkpointed and the raw text is read and parsed once."""
     checkpoint_root(lines.sparkSession)
-    blocks = attach_headers(classify_lines(lines, with_radii=with_radii).checkpoint())
+    return classified_fixes(classify_lines(lines, with_radii=with_radii).checkpoint(), with_radii)
+
+
+def classified_fixes(classified: DataFrame, with_radii: bool = False) -> DataFrame:
+    """``file_fixes`` of lines that ``classify_lines`` has typed."""
+    blocks = attach_headers(classified)
     fixes = blocks.where(F.col("header").isNull() & F.col("block").isNotNull())
     radii = [F.col(c) for c in RADII] if with_radii else []
     out = fixes.select(

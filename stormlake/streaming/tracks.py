@@ -144,26 +144,45 @@ def live_state_from_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _settled(typed: DataFrame) -> DataFrame:
+    """The usable lines of ``typed``, where of several values of a line the one that landed first counts, of those the least.
+
+    Such lines are found by ``mark``, so the text of the others isn't read."""
+    line = ["source_file", "line_no"]
+    kept = [c for c in typed.columns if c not in ("landed_at", "value", "mark")]
+    marks = typed.groupBy(*line).agg(F.min("mark").alias("low"), F.max("mark").alias("high"))
+    disputed = marks.where("low <> high").select(*line).checkpoint()
+    plain = typed.select(*kept)
+    if not disputed.isEmpty():
+        first = F.min_by(F.struct(*kept), F.struct("landed_at", "value")).alias("first")
+        chosen = typed.join(disputed, line, "left_semi").groupBy(*line).agg(first).select("first.*")
+        plain = plain.join(disputed, line, "left_anti").unionByName(chosen)
+    return plain.where("usable").drop("usable")
+
+
 def live_storm_state(lines: DataFrame, root: str) -> StreamingQuery:
     """Latest known fix of every storm, upserted as lines arrive.
 
-    A fix needs its file's header, which may arrive in another batch, so each
-    batch appends its lines to a landed-line store partitioned by file and
-    recomputes the latest fix per (storm, file) for the files it touched
-    only. The storm state is the maximum over those pairs, so a late fix with
-    an older time never replaces a newer one, and replays are harmless."""
-    store = posixpath.join(root, "lines")
+    A fix needs its file's header, which may arrive in another batch, and an
+    earlier value of a line may arrive later. So each batch parses its own
+    lines only, appends their typed fields to a store partitioned by file and
+    takes the latest fix per (storm, file) anew for the files it touched. The
+    storm state is the maximum over those pairs, so a late fix with an older
+    time never replaces a newer one, and replays are harmless."""
+    store = posixpath.join(root, "typed-lines")
     pairs_root = posixpath.join(root, "pairs")
     target = posixpath.join(root, PUBLISHED)
+    SS.checkpoint_root(lines.sparkSession)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select("source_file", "line_no", "value").write.mode("append").partitionBy("source_file").parquet(store)
+        typed = ST.type_lines(batch.withColumn("mark", F.xxhash64("value")), carried=("landed_at", "value", "mark"))
+        typed.write.mode("append").partitionBy("source_file").parquet(store)
         touched = [r.source_file for r in batch.select("source_file").distinct().collect()]
         if not touched:
             return
-        landed = spark.read.schema("line_no bigint, value string, source_file string").parquet(store)
-        fresh = _best_fix_per_pair(ST.file_fixes(landed.where(F.col("source_file").isin(touched))))
+        landed = spark.read.schema(typed.schema).parquet(store).where(F.col("source_file").isin(touched))
+        fresh = _best_fix_per_pair(ST.classified_fixes(_settled(landed).checkpoint()))
         old = versioned.read(spark, pairs_root, PAIR_SCHEMA).where(~F.col("source_file").isin(touched))
         pairs = old.unionByName(fresh.select(*PAIR_SCHEMA.fieldNames()))
         publish(pairs, pairs_root, batch_id)

@@ -2,6 +2,7 @@
 answer after a stop and restart with more files landing in between."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -77,6 +78,25 @@ def test_live_state_restart(spark, scratch):
     assert (got.max_wind_knots == want.max_wind_knots).all()
 
 
+def test_live_state_of_small_batches(spark, scratch):
+    # Made-up lines: a header after its fixes, and lines delivered with other values later or earlier.
+    fix = lambda hour, wind: f"20200801, {hour:02}00, , TS, 20.0N, 60.0W, {wind}, 1000,"
+    rows = [
+        ("a", 2, 1, fix(0, 40)), ("a", 3, 1, fix(6, 45)), ("a", 1, 2, "AL012020, ONE, 2,"), ("a", 3, 3, fix(12, 99)),
+        ("a", 5, 3, fix(18, 50)), ("a", 4, 4, "AL022020, TWO, 1,"), ("a", 6, 4, ""), ("a", 6, 5, fix(23, 77)),
+        ("b", 1, 5, "AL012020, ONE, 1,"), ("b", 2, 6, fix(3, 60)), ("b", 3, 7, fix(9, 65)), ("b", 3, 7, fix(9, 64)),
+    ]
+    schema = "source_file string, line_no long, landed_at timestamp, value string"
+    landing = os.path.join(scratch, "landing")
+    for n in range(1, 8):
+        part = [(f, i, datetime(2020, 8, 2, t), v) for f, i, t, v in rows if t == n]
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(landing)
+        if n in (3, 7):
+            STR.live_storm_state(STR.read_line_stream(spark, landing, files_per_batch=1), os.path.join(scratch, "live"))
+    got = {r.storm_id: (r.obs_time.hour, r.max_wind_knots, r.source_file) for r in STR.read_published(spark, os.path.join(scratch, "live"), STR.LIVE_STATE).collect()}
+    assert got == {"AL012020": (9, 64, "b"), "AL022020": (18, 50, "a")}
+
+
 def test_raster_stream_restart(spark, scratch):
     folder = data_dir("sf0.01")
     files = tables.raster_files(spark, folder)
