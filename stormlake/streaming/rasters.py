@@ -19,6 +19,7 @@ from stormlake import schemas as S
 from stormlake import session as SS
 from stormlake.functions.text import basename
 from stormlake.operators import rasters as R
+from stormlake.sources import tables
 
 FEATURES = "features"
 ERRORS = "errors"
@@ -78,5 +79,5 @@ def read_results(spark: SparkSession, root: str) -> DataFrame:
 
 def raster_stream_features_at(spark: SparkSession, data_dir: str) -> DataFrame:
     root = SS.run_folder(spark, "stream-rasters")
-    decode_stream(read_raster_stream(spark, data_dir, glob="raster_files.parquet"), root)
+    decode_stream(read_raster_stream(spark, tables.stream_path(data_dir, "raster_files"), glob="*"), root)
     return read_results(spark, root)

@@ -20,7 +20,7 @@ from stormlake import schemas as S
 from stormlake import session as SS
 from stormlake.operators import storms as ST
 from stormlake.operators import tracks as TR
-from stormlake.sources import versioned
+from stormlake.sources import tables, versioned
 
 PUBLISHED = "published"
 
@@ -196,7 +196,7 @@ def live_storm_state(lines: DataFrame, root: str) -> StreamingQuery:
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_line_stream(spark, data_dir, glob="track_lines.parquet")
+    return read_line_stream(spark, tables.stream_path(data_dir, "track_lines"), glob="*")
 
 
 def track_stream_status_counts_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Streaming jobs: state kept in checkpoints, results equal to the batch
 answer after a stop and restart with more files landing in between."""
 
+import io
 import os
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from compare import assert_same, data_dir
@@ -105,3 +107,19 @@ def test_raster_stream_restart(spark, scratch):
     want = sorted(map(tuple, PR.decode_results(files).collect()), key=str)
     assert got == want
     assert len(os.listdir(os.path.join(root, SR.FEATURES))) >= 3
+
+
+def test_streams_of_tables_in_several_files(spark, scratch):
+    # Made-up rasters and lines: each table is a folder of one or of several files.
+    at = datetime(2020, 8, 2, 3)
+    content = io.BytesIO()
+    np.savez(content, CMI=np.array([[1.0, 2.0], [3.0, 6.0]], dtype=np.float32))
+    rasters = [(f"raw/imagery/r{i}.nc", at, 9, b"broken" if i == 3 else content.getvalue()) for i in range(4)]
+    lines = [("a", i, at, "x") for i in range(1, 5)]
+    for files in (1, 3):
+        folder = os.path.join(scratch, f"zone{files}")
+        spark.createDataFrame(rasters, S.RASTER_FILES).repartition(files).write.parquet(f"{folder}/raster_files.parquet")
+        spark.createDataFrame(lines, "source_file string, line_no long, landed_at timestamp, value string").repartition(files).write.parquet(f"{folder}/track_lines.parquet")
+        got = sorted(map(tuple, SR.raster_stream_features_at(spark, folder).collect()))
+        assert got == [*((f"r{i}.nc", 3.0, 6.0, None) for i in range(3)), ("r3.nc", None, None, "unreadable")]
+        assert [(r.line_count, r.file_count) for r in STR.landing_volume_by_hour_at(spark, folder).collect()] == [(4, 1)]
