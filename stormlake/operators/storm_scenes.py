@@ -18,6 +18,8 @@ RINGS = [f"ring{i}" for i in range(len(RING_EDGES) - 1)]
 CLEAR = 285.0
 # The storm's own clouds lie within this distance (pixels) of its centre; others may be in view.
 REACH = 4
+# Scenes whose rings are computed together; bounds the working memory of a task.
+SCENES_AT_ONCE = 256
 
 
 def ring_means(scenes: np.ndarray) -> np.ndarray:
@@ -49,14 +51,18 @@ def ring_means(scenes: np.ndarray) -> np.ndarray:
 def ring_temperatures(pixels: pd.Series) -> pd.Series:
     """``ring_means`` of a column of pixel arrays; NULL for a scene without valid pixels or of another size."""
     blank = np.full(SIDE * SIDE, np.nan)
-    scenes = [p if p is not None and len(p) == SIDE * SIDE else blank for p in pixels]
-    means = ring_means(np.array(scenes, dtype=np.float64).reshape(-1, SIDE, SIDE))
-    return pd.Series([None if np.isnan(m).any() else m for m in means], index=pixels.index, dtype=object)
+    rings = []
+    for at in range(0, len(pixels), SCENES_AT_ONCE):
+        scenes = [p if p is not None and len(p) == SIDE * SIDE else blank for p in pixels.iloc[at : at + SCENES_AT_ONCE]]
+        means = ring_means(np.array(scenes, dtype=np.float64).reshape(-1, SIDE, SIDE))
+        rings += [None if np.isnan(m).any() else m for m in means]
+    return pd.Series(rings, index=pixels.index, dtype=object)
 
 
 def fix_scenes(scenes: DataFrame, fixes: DataFrame, minutes: int = 30) -> DataFrame:
     """Every fix that has usable scenes of its storm scanned within ``minutes`` of it, with their number and mean ring temperatures."""
-    seen = scenes.select("storm_id", "scan_time", ring_temperatures("pixels").alias("_rings")).where("_rings IS NOT NULL")
+    once = ring_temperatures.asNondeterministic()  # else the filter and the columns compute the rings each for themselves
+    seen = scenes.select("storm_id", "scan_time", once("pixels").alias("_rings")).where("_rings IS NOT NULL")
     seen = seen.select("storm_id", "scan_time", *(F.col("_rings")[i].alias(r) for i, r in enumerate(RINGS)))
     near = window_join(
         fixes.select("storm_id", "obs_time", "max_wind_knots"), "obs_time", seen, "scan_time",

@@ -1,10 +1,14 @@
 """Scene-to-track joins checked against a brute-force pandas version that
 pairs every scene with every fix."""
 
+import tracemalloc
+
+import numpy as np
 import pandas as pd
 import pytest
 
 from compare import data_dir
+from stormlake.operators.storm_scenes import SIDE, ring_temperatures
 from stormlake.plans import scenes as PS
 from stormlake.plans.storms import storm_summary
 from stormlake.sources import tables
@@ -61,3 +65,13 @@ def test_storm_imagery_coverage(spark, inputs):
     m = got.merge(want, on="storm_id")
     assert len(got) == len(want) == len(m)
     assert (m.scene_count == m.n).all() and (m.band_count == m.b).all()
+
+
+def test_ring_temperatures_of_many_scenes_need_little_memory():
+    pixels = pd.Series([np.full(SIDE * SIDE, 200.0 + i % 7) for i in range(8_000)])
+    tracemalloc.start()
+    rings = ring_temperatures.func(pixels)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert all(np.allclose(ring, 200.0 + i % 7) for i, ring in enumerate(rings))
+    assert peak < 20 << 20
