@@ -37,6 +37,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 KEPT_PIECES = 400_000
 #: Longer pieces are rare and aren't kept.
 KEPT_LENGTH = 64
+#: Text bytes cut and encoded at a time. Their pieces are Python strings, which take many times that memory.
+ENCODED_AT_ONCE = 512 << 10
 
 
 class MergeReplay:
@@ -169,7 +171,7 @@ def encode_texts(store: PieceStore, texts: list[str], pattern: regex.Pattern) ->
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: Broadcast, pattern: str, keep_pieces: bool = True) -> Iterator[pa.RecordBatch]:
     store, split = _store(ranks.value), regex.compile(pattern)
-    for part in groups(batches, "text"):
+    for part in groups(batches, "text", ENCODED_AT_ONCE):
         ids = encode_texts(store, part["text"].to_pylist(), split)
         offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
         yield pa.record_batch({"doc_id": part["doc_id"], "tokens": pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), dtype=np.int32))})

@@ -5,9 +5,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -238,3 +241,19 @@ def test_large_groups_of_near_copies_make_few_candidates(spark):
 
     # There are 20 * 100 * 99 / 2 pairs of near copies.
     assert pairs(100) < 20 * 100
+
+
+def test_encoding_takes_a_few_texts_at_a_time():
+    r = random.Random(8)
+    # Made-up words; every byte is a token of its own.
+    texts = [" ".join(f"{r.randrange(1 << 30):x}" for _ in range(1000)) for _ in range(400)]
+    ranks = SimpleNamespace(value=b"".join(base64.b64encode(bytes([b])) + b" %d\n" % b for b in range(256)))
+    batch = pa.record_batch({"doc_id": range(400), "text": texts})
+    tracemalloc.start()
+    sizes = []
+    for part in byte_bpe._encode(iter([batch]), ranks, byte_bpe.PATTERN, keep_pieces=False):
+        sizes += [len(ids) for ids in part["tokens"]]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [len(text) for text in texts]
+    assert peak < 80 << 20
