@@ -13,6 +13,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -257,3 +258,12 @@ def test_encoding_takes_a_few_texts_at_a_time():
     tracemalloc.stop()
     assert sizes == [len(text) for text in texts]
     assert peak < 80 << 20
+
+
+def test_texts_without_candidates_stay_where_they_are(spark):
+    docs = spark.range(-50_000, 50_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    wanted = docs.where("doc_id % 10 = 0")
+    found = near_dedup.likely_rows(docs, wanted)
+    assert found.where("doc_id % 10 = 0").count() == 10_000
+    assert found.count() < 10_000 + 90_000 / 10
+    assert near_dedup.likely_rows(docs, wanted.limit(0)).count() == 0
